@@ -82,3 +82,12 @@ def week_start(day: Column) -> Column:
 def month_start(day: Column) -> Column:
     """The first day of the month of a DATE."""
     return F.trunc(day, "month")
+
+
+def utc_wall_clock(instant: Column) -> Column:
+    """``timestamp_ntz`` wall-clock time in UTC of a ``timestamp`` instant, by arithmetic."""
+    micros = F.unix_micros(instant).cast("decimal(38,0)")
+    per_day = F.lit(SECONDS_PER_DAY * 1_000_000).cast("decimal(38,0)")
+    days = ((micros - F.pmod(micros, per_day)) / per_day).cast("int")
+    rest = (F.pmod(micros, per_day) / 1_000_000).cast("decimal(18,6)")
+    return day_start(F.date_from_unix_date(days)) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), rest)

@@ -191,3 +191,57 @@ def finish(p: DataFrame, grain: str, keys: Sequence[str] = DEFAULT_KEYS, running
 def rollup(staged: DataFrame, grain: str, keys: Sequence[str] = DEFAULT_KEYS, running: bool = True) -> DataFrame:
     """Rollup of staged rows at ``grain`` per series in ``keys``."""
     return finish(partials(staged, grain, keys), grain, keys, running)
+
+
+def grain_reconciliation(half_hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, rel_tol: float = 1e-9) -> DataFrame:
+    """Per series and year: demand energy totalled from each of the five rollups.
+
+    The rollups are derived from one half-hourly partial state (coarsened grain by
+    grain), and each grain's published energies are summed per year of its key
+    (a week counts toward the year of its Monday). ``grains_agree`` compares the four
+    calendar-aligned totals within ``rel_tol``.
+    """
+    hourly = coarsen(half_hourly, "hour", keys)
+    daily = coarsen(hourly, "day", keys)
+    grains = {
+        "30min": half_hourly,
+        "hourly": hourly,
+        "daily": daily,
+        "monthly": coarsen(daily, "month", keys),
+        "weekly": coarsen(daily, "week", keys),
+    }
+    grain_of = {"30min": "30min", "hourly": "hour", "daily": "day", "monthly": "month", "weekly": "week"}
+    parts = []
+    for label, p in grains.items():
+        g = grain_of[label]
+        parts.append(
+            p.select(
+                *keys,
+                bucket_year(g).alias("year"),
+                F.lit(label).alias("grain"),
+                exact.energy(F.col("sum_d")).alias("e"),
+                F.col("n") if label == "daily" else F.lit(0).cast("bigint").alias("n"),
+            )
+        )
+    stacked = parts[0]
+    for p in parts[1:]:
+        stacked = stacked.unionByName(p)
+    totals = stacked.groupBy(*keys, "year").agg(
+        *[F.coalesce(F.sum(F.when(F.col("grain") == label, F.col("e"))), F.lit(0.0)).alias(f"energy_{label}") for label in grains],
+        F.sum("n").alias("records_daily"),
+    )
+    four = [F.col(f"energy_{x}") for x in ("30min", "hourly", "daily", "monthly")]
+    agree = F.lit(True)
+    for other in four[1:]:
+        agree = agree & (F.abs(four[0] - other) <= F.greatest(F.abs(four[0]), F.abs(other)) * rel_tol)
+    return totals.select(
+        *keys,
+        "year",
+        "energy_30min",
+        "energy_hourly",
+        "energy_daily",
+        "energy_monthly",
+        "energy_weekly",
+        F.col("records_daily").cast("bigint").alias("records_daily"),
+        agree.alias("grains_agree"),
+    )

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from .. import sources
 from ..functions import exact
-from ..operators import balance, calendars, profiles, quality, reports, rollups, staging
+from ..functions import timeparts as tp
+from ..operators import areas, arrivals, balance, calendars, catalogue, intervals, profiles, quality, reports, rollups, staging
 from ..session import new_run_dir
 from .context import Inputs
 
@@ -169,3 +170,246 @@ def load_electricity_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_emission_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The checked emission-factor lookup, stored as a lookup table."""
     return store(spark, Inputs(spark, tables_dir).factors, "emission_factors")
+
+
+# Area and system views ---------------------------------------------------------
+
+
+def area_load_30min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supply area and half hour: combined load of all reporting meters."""
+    return areas.area_load_30min(Inputs(spark, tables_dir).staged)
+
+
+def area_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supply area and day: energy, coverage, gap and reporting meters."""
+    return areas.area_daily_balance(Inputs(spark, tables_dir).staged)
+
+
+def area_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly report per supply area, stored."""
+    i = Inputs(spark, tables_dir)
+    return store(spark, areas.area_monthly_report(i.staged, i.rates, i.factors, i.rate_category, i.provider), "area_monthly_report")
+
+
+def system_daily_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the half hour of the highest combined mean demand."""
+    return areas.system_daily_peak(Inputs(spark, tables_dir).half_hourly)
+
+
+def meter_share_at_system_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's share of the system load in the day's peak half hour."""
+    return areas.meter_share_at_system_peak(Inputs(spark, tables_dir).half_hourly)
+
+
+def approx_reporting_meters_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct reporting meters per supply area and day."""
+    return areas.approx_reporting_meters_daily(Inputs(spark, tables_dir).staged)
+
+
+def approx_demand_quantiles_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate demand percentiles per supply area and month."""
+    return areas.approx_demand_quantiles_monthly(Inputs(spark, tables_dir).staged)
+
+
+def net_load_duck_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean net load per supply area, month and hour of day."""
+    return areas.net_load_duck_curve(Inputs(spark, tables_dir).staged)
+
+
+def meter_coverage_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters ranked by solar coverage within each supply area and year."""
+    return areas.meter_coverage_ranking(Inputs(spark, tables_dir).staged)
+
+
+# Profiles and per-meter reports ---------------------------------------------------
+
+
+def seasonal_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical day per meter by season, weekend flag and hour."""
+    i = Inputs(spark, tables_dir)
+    dates = calendars.date_dimension(i.hourly)
+    return profiles.seasonal_hour_profile(profiles.daily_profile(i.hourly, dates, i.hours))
+
+
+def hourly_profile_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One wide row per meter-day with the 24 hourly mean demands."""
+    return profiles.hourly_profile_pivot(Inputs(spark, tables_dir).hourly)
+
+
+def weekday_weekend_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and month: weekday against weekend mean daily demand energy."""
+    return reports.weekday_weekend_comparison(Inputs(spark, tables_dir).daily)
+
+
+def month_over_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and month: energies against the preceding calendar month."""
+    return reports.month_over_month_change(Inputs(spark, tables_dir).daily)
+
+
+def rolling_7day_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter-day: energy over the trailing seven calendar days."""
+    return reports.rolling_7day_energy(Inputs(spark, tables_dir).daily)
+
+
+def ytd_vs_previous_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter-day: year-to-date demand energy against the previous year to the same day."""
+    return reports.ytd_vs_previous_year(Inputs(spark, tables_dir).daily)
+
+
+def annual_meter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and calendar year: energy, days, peaks, coverage, cost and CO2."""
+    return reports.annual_summary(Inputs(spark, tables_dir).priced_daily)
+
+
+def top_peak_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and year, the five days with the highest single reading."""
+    return reports.top_peak_days(Inputs(spark, tables_dir).daily)
+
+
+def daily_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter-day: mean over maximum 5-minute demand."""
+    return reports.daily_load_factor(Inputs(spark, tables_dir).daily)
+
+
+def monthly_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter: least-squares trend of monthly demand energy."""
+    return reports.monthly_demand_trend(Inputs(spark, tables_dir).daily)
+
+
+def energy_grain_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and year: demand energy at each rollup grain, and whether they agree."""
+    return rollups.grain_reconciliation(Inputs(spark, tables_dir).half_hourly)
+
+
+def solar_capacity_factor_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter with installed capacity and month: capacity factor of solar output."""
+    i = Inputs(spark, tables_dir)
+    return catalogue.solar_capacity_factor_monthly(i.staged, i.meters)
+
+
+def meter_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter in the catalogue or the readings: registration, reading span and coverage."""
+    i = Inputs(spark, tables_dir)
+    return catalogue.meter_activity_summary(i.staged, i.meters)
+
+
+def clean_meter_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned catalogue, stored; unknown categories are stored in a quarantine table."""
+    kept, quarantined = catalogue.clean_meter_catalogue(Inputs(spark, tables_dir).meters)
+    run = new_run_dir(spark, "clean_meter_catalogue")
+    sources.publish_table(quarantined, f"{run}/meter_catalogue_quarantine", "meter_catalogue_quarantine")
+    return sources.publish_table(kept, f"{run}/clean_meter_catalogue", "clean_meter_catalogue")
+
+
+# Slot-level products ---------------------------------------------------------------
+
+
+def gap_filled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete 288-slot days per meter with interpolated missing slots."""
+    return intervals.gap_filled_readings(intervals.latest_readings(Inputs(spark, tables_dir).staged))
+
+
+def ramp_rates_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter-day: steepest 5-minute rise and fall of demand and solar."""
+    return intervals.ramp_rates_daily(intervals.latest_readings(Inputs(spark, tables_dir).staged))
+
+
+def solar_surplus_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive readings with solar output above demand."""
+    return intervals.solar_surplus_intervals(intervals.latest_readings(Inputs(spark, tables_dir).staged))
+
+
+def demand_spike_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings above five times the meter's median demand of the day."""
+    return intervals.demand_spike_readings(Inputs(spark, tables_dir).staged)
+
+
+# Arrivals and data quality -----------------------------------------------------------
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and reading month: late rows and the worst delay."""
+    return arrivals.late_arrival_report(Inputs(spark, tables_dir).staged)
+
+
+def ingestion_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate arrival-delay percentiles per supply area and reading month."""
+    return arrivals.ingestion_lag_quantiles(Inputs(spark, tables_dir).staged)
+
+
+def check_not_null_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null count per raw readings column."""
+    return quality.check_not_null_readings(Inputs(spark, tables_dir).raw)
+
+
+def check_unique_reading_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged reading keys occurring more than once."""
+    return quality.check_unique_reading_key(Inputs(spark, tables_dir).staged)
+
+
+def duplicate_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copies, conflicts and arrival span of every repeated staged reading key."""
+    return quality.duplicate_reading_report(Inputs(spark, tables_dir).staged)
+
+
+def solar_ratio_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged readings whose supplied solar ratio differs from their own values."""
+    return quality.solar_ratio_mismatch(Inputs(spark, tables_dir).staged)
+
+
+def daily_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter-day: readings, distinct slots, repeats and missing slots."""
+    return quality.daily_completeness(Inputs(spark, tables_dir).staged)
+
+
+def missing_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 5-minute slot missing from a meter's reported day."""
+    return quality.missing_slots(Inputs(spark, tables_dir).staged)
+
+
+def outage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive missing slots within each meter's reported days."""
+    return quality.outage_intervals(Inputs(spark, tables_dir).staged)
+
+
+def source_freshness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per meter: age of the newest reading date at ``as_of`` with pass, warn or error.
+
+    ``as_of`` is a ``timestamp_ntz`` value or text. Without it, the moment is the
+    newest arrival in the readings read as UTC wall clock, i.e. freshness as of when
+    the snapshot was taken.
+    """
+    i = Inputs(spark, tables_dir)
+    if as_of is None:
+        as_of = i.raw.agg(F.max("ingested_at").alias("ts")).select(tp.utc_wall_clock(F.col("ts")).alias("ts")).first()["ts"]
+        as_of = as_of.isoformat(sep=" ")
+    if not isinstance(as_of, str):
+        as_of = F.lit(as_of).cast("timestamp_ntz")
+    return quality.source_freshness(i.raw, as_of)
+
+
+def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows failing validation, with their reason; valid rows are written to the staged fact.
+
+    Classification is one pass over the readings, stored once; the quarantine and the
+    valid rows are both read from that stored pass.
+    """
+    i = Inputs(spark, tables_dir)
+    run = new_run_dir(spark, "quarantine_invalid_readings")
+    classified = sources.publish_table(quality.classify_readings(i.raw, i.meters), f"{run}/classified")
+    valid = classified.where(F.col("reason").isNull()).drop("reason")
+    sources.publish_table(staging.stage_readings(valid), f"{run}/staged_fact", "staged_fact")
+    quarantined = classified.where(F.col("reason").isNotNull())
+    return sources.publish_table(quarantined, f"{run}/quarantine", "quarantined_readings")
+
+
+def unregistered_meter_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meters that send readings but are missing from the catalogue."""
+    i = Inputs(spark, tables_dir)
+    return quality.unregistered_meter_readings(i.raw, i.meters)
+
+
+def idle_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogued meters that never sent a reading."""
+    i = Inputs(spark, tables_dir)
+    return quality.idle_meters(i.raw, i.meters)
