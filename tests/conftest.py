@@ -75,14 +75,29 @@ def duck_rows(tables_dir: str, sql: str):
     return cols, [dict(zip(cols, r)) for r in cur.fetchall()]
 
 
+def _sort_key(row, cols):
+    key = []
+    for c in cols:
+        v = _norm(row[c])
+        if v is None:
+            key.append((1, ""))
+        elif isinstance(v, float):
+            key.append((0, f"{v:.6e}"))
+        elif isinstance(v, (int, bool)):
+            key.append((0, f"{int(v):+025d}"))
+        else:
+            key.append((0, str(v)))
+    return key
+
+
 def assert_same_rows(df, tables_dir: str, sql: str, rel_tol: float = 1e-9):
     """The job's rows equal the SQL's rows as multisets (doubles to a relative tolerance)."""
     cols, expected = duck_rows(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
     actual = [r.asDict() for r in df.collect()]
     assert len(actual) == len(expected)
-    a = sorted(actual, key=lambda r: tuple((r[c] is None, str(_norm(r[c]))[:12]) for c in cols))
-    e = sorted(expected, key=lambda r: tuple((r[c] is None, str(_norm(r[c]))[:12]) for c in cols))
+    a = sorted(actual, key=lambda r: _sort_key(r, cols))
+    e = sorted(expected, key=lambda r: _sort_key(r, cols))
     mismatches = []
     for ra, re_ in zip(a, e):
         for c in cols:
