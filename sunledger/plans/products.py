@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .. import sources
 from ..functions import exact
 from ..functions import timeparts as tp
-from ..operators import areas, arrivals, balance, calendars, catalogue, intervals, profiles, quality, reports, rollups, staging
+from ..operators import analytics, areas, arrivals, balance, calendars, catalogue, intervals, profiles, quality, reports, rollups, staging
 from ..session import new_run_dir
 from .context import Inputs
 
@@ -413,3 +413,23 @@ def idle_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalogued meters that never sent a reading."""
     i = Inputs(spark, tables_dir)
     return quality.idle_meters(i.raw, i.meters)
+
+
+# Analytics ---------------------------------------------------------------------------
+
+
+def load_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter-days grouped into typical load shapes by k-means over normalised 24-hour profiles."""
+    assignments, _ = analytics.load_profile_clusters(Inputs(spark, tables_dir).hourly)
+    return assignments
+
+
+def demand_forecast_day_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Half-hourly demand forecast for the day after each meter's last reported day."""
+    return analytics.day_ahead_forecast(Inputs(spark, tables_dir).half_hourly)
+
+
+def solar_output_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Meter-days with solar energy far below what season, hour and capacity lead one to expect."""
+    i = Inputs(spark, tables_dir)
+    return analytics.solar_output_anomalies(i.hourly, i.meters)
