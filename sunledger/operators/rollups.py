@@ -166,14 +166,15 @@ def measures() -> list[Column]:
 
 
 def with_running_totals(p: DataFrame, grain: str, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Adds exact running demand and solar sums over each series' buckets of one year."""
+    """Adds exact running demand and solar sums over each series' buckets of one year.
+
+    Both sums share one window specification over a named year column, so the plan
+    has a single Window operator and a single exchange.
+    """
     order = [F.col(c) for c in BUCKET_COLUMNS[grain]]
-    w = (
-        Window.partitionBy(*keys, bucket_year(grain))
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return p.withColumn("run_d", F.sum("sum_d").over(w)).withColumn("run_s", F.sum("sum_s").over(w))
+    p = p.withColumn("_year", bucket_year(grain))
+    w = Window.partitionBy(*keys, "_year").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return p.select("*", F.sum("sum_d").over(w).alias("run_d"), F.sum("sum_s").over(w).alias("run_s")).drop("_year")
 
 
 def finish(p: DataFrame, grain: str, keys: Sequence[str] = DEFAULT_KEYS, running: bool = True) -> DataFrame:
