@@ -112,3 +112,78 @@ def assert_same_rows(df, tables_dir: str, sql: str, rel_tol: float = 1e-9):
             if not ok:
                 mismatches.append((c, x, y, ra))
     assert not mismatches, mismatches[:5]
+
+
+# Small hand-made tables -------------------------------------------------------------
+
+import datetime as _dt
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+READINGS_SCHEMA = pa.schema(
+    [
+        ("meter_id", pa.int64()),
+        ("area_code", pa.string()),
+        ("date", pa.string()),
+        ("time", pa.string()),
+        ("demand", pa.int64()),
+        ("solar", pa.int64()),
+        ("solar_ratio", pa.int64()),
+        ("ingested_at", pa.timestamp("us", tz="UTC")),
+    ]
+)
+METERS_SCHEMA = pa.schema(
+    [
+        ("meter_id", pa.int64()),
+        ("area_code", pa.string()),
+        ("meter_label", pa.string()),
+        ("tariff_category", pa.string()),
+        ("solar_capacity", pa.int64()),
+        ("commissioned_on", pa.date32()),
+        ("decommissioned_on", pa.date32()),
+    ]
+)
+RATES_SCHEMA = pa.schema(
+    [
+        ("fiscal_year", pa.int32()),
+        ("rate_category", pa.string()),
+        ("electricity_rate_yen_per_kwh", pa.float64()),
+        ("valid_from", pa.date32()),
+        ("valid_to", pa.date32()),
+    ]
+)
+FACTORS_SCHEMA = pa.schema(
+    [
+        ("fiscal_year", pa.int32()),
+        ("provider", pa.string()),
+        ("co2_factor_t_per_kwh", pa.float64()),
+        ("valid_from", pa.date32()),
+        ("valid_to", pa.date32()),
+    ]
+)
+
+
+def yearly(year_values, label):
+    """Lookup rows valid 1 January to 31 December of each year."""
+    return [(y, label, v, _dt.date(y, 1, 1), _dt.date(y, 12, 31)) for y, v in year_values]
+
+
+def write_tables(folder, readings, meters=(), rates=(), factors=()):
+    """Write the four input tables as ``<name>.parquet`` files into ``folder``; returns ``folder``."""
+    os.makedirs(folder, exist_ok=True)
+    for name, schema, rows in (
+        ("power_readings", READINGS_SCHEMA, readings),
+        ("meters", METERS_SCHEMA, meters),
+        ("electricity_rates", RATES_SCHEMA, rates),
+        ("emission_factors", FACTORS_SCHEMA, factors),
+    ):
+        cols = list(zip(*rows)) if rows else [[] for _ in schema]
+        table = pa.table({f.name: pa.array(list(c), type=f.type) for f, c in zip(schema, cols)}, schema=schema)
+        pq.write_table(table, os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+@pytest.fixture
+def tables_dir(tmp_path):
+    return str(tmp_path / "tables")
