@@ -36,10 +36,15 @@ def round_half_away(num: Column, den: Column) -> Column:
     return F.when(n < 0, -q).otherwise(q)
 
 
+def units_to_double(units: Column, digits: int) -> Column:
+    """The double nearest to units / 10^digits (divided in decimal, converted once)."""
+    return (units.cast(_INT) / F.lit(10**digits).cast(_INT)).cast("double")
+
+
 def rounded_ratio(num: Column, den: Column, digits: int = 2, scale: int = 100) -> Column:
     """round(num * scale / den, digits) as a double, exactly; ``den`` > 0."""
     units = round_half_away(num.cast(_INT) * (scale * 10**digits), den)
-    return units.cast("double") / float(10**digits)
+    return units_to_double(units, digits)
 
 
 def energy(power_sum: Column, minutes: int = SLOT_MINUTES) -> Column:
@@ -71,4 +76,4 @@ def priced_energy_units(power_sum: Column, price: Column, digits: int, minutes:
 
 def priced_energy(power_sum: Column, price: Column, digits: int, minutes: int = SLOT_MINUTES) -> Column:
     """Cost or CO2 of an energy figure, rounded to ``digits`` half away from zero, as a double."""
-    return priced_energy_units(power_sum, price, digits, minutes).cast("double") / float(10**digits)
+    return units_to_double(priced_energy_units(power_sum, price, digits, minutes), digits)

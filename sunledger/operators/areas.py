@@ -232,6 +232,6 @@ def meter_coverage_ranking(staged: DataFrame) -> DataFrame:
         "meter_id",
         exact.energy(F.col("sum_d")).alias("demand_energy_mwh"),
         exact.energy(F.col("sum_s")).alias("solar_energy_mwh"),
-        (F.col("cov_units").cast("double") / 100.0).alias("solar_coverage_pct"),
+        exact.units_to_double(F.col("cov_units"), 2).alias("solar_coverage_pct"),
         "coverage_rank",
     )

@@ -67,7 +67,7 @@ def balance_state(daily_peaks: DataFrame, dates: DataFrame, keys: Sequence[str]
         exact.energy(F.col("sum_d")).alias("demand_energy_mwh"),
         exact.energy(F.col("sum_s")).alias("solar_energy_mwh"),
         cov_units.cast("bigint").alias("cov_units"),
-        (cov_units.cast("double") / 100.0).alias("solar_coverage_pct"),
+        exact.units_to_double(cov_units, 2).alias("solar_coverage_pct"),
         exact.energy(F.col("sum_d") - F.col("sum_s")).alias("energy_gap_mwh"),
         "peak_demand_hour",
         "peak_solar_hour",
@@ -101,10 +101,10 @@ def kpi_units() -> list:
 
 def kpi_figures() -> list:
     return [
-        (F.col("cost_units") / 100.0).alias("estimated_demand_cost_yen"),
-        (F.col("saving_units") / 100.0).alias("solar_cost_saving_yen"),
-        (F.col("grid_units") / 10000.0).alias("grid_co2_emission_t"),
-        (F.col("avoided_units") / 10000.0).alias("solar_co2_avoided_t"),
+        exact.units_to_double(F.col("cost_units"), 2).alias("estimated_demand_cost_yen"),
+        exact.units_to_double(F.col("saving_units"), 2).alias("solar_cost_saving_yen"),
+        exact.units_to_double(F.col("grid_units"), 4).alias("grid_co2_emission_t"),
+        exact.units_to_double(F.col("avoided_units"), 4).alias("solar_co2_avoided_t"),
     ]
 
 

@@ -16,12 +16,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import sources
 from ..functions import timeparts as tp
-from ..operators import balance, calendars, intervals, profiles, quality, reports, rollups, staging
+from ..operators import balance, calendars, intervals, profiles, quality, reports, rollups
 from ..session import new_run_dir, shared_dir
 from .context import Inputs
 
@@ -54,7 +54,6 @@ NULLABLE = {
     "solar_year_over_year": ("prev_year_solar_energy_mwh", "yoy_solar_change_pct"),
     "executive_summary": ("yoy_solar_change_pct",),
 }
-VIEWS = ("stage_readings", "daily_profile", "peak_periods")
 
 
 @dataclass
@@ -278,7 +277,9 @@ class LatestReadings:
             current = self.spark.read.parquet(self.location).where(F.col("month").isin(months)).drop("month")
             merged = merged.unionByName(current)
         latest = intervals.latest_readings(merged).withColumn("month", tp.month_start(F.to_date("recorded_date")))
-        latest = latest.checkpoint()
+        if self._has_data:
+            # The merge reads the partitions it replaces: cut the lineage first.
+            latest = latest.checkpoint()
         sources.overwrite_partitions(latest, self.location, ["month"])
         self._has_data = True
 
