@@ -157,19 +157,20 @@ def outage_intervals(staged: DataFrame) -> DataFrame:
     )
 
 
-def source_freshness(raw: DataFrame, as_of) -> DataFrame:
-    """Per meter: midnight of the newest reading date, its age at ``as_of`` and a status.
+def source_freshness(raw: DataFrame, as_of, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """Per series: midnight of the newest reading date, its age at ``as_of`` and a status.
 
-    Rows count when their date is present, whatever else is missing. Status is
-    'error' beyond two days, 'warn' beyond one day, else 'pass'.
+    Rows count when their date is present, whatever else is missing; the time of day
+    is ignored. Status is 'error' beyond two days, 'warn' beyond one day, else 'pass'.
+    With ``keys=()`` the whole source is one series.
     """
     as_of_col = as_of if not isinstance(as_of, str) else F.lit(as_of).cast("timestamp_ntz")
     day = tp.parse_reading_date(F.col("date"))
-    newest = raw.where(F.col("date").isNotNull()).groupBy("meter_id").agg(F.max(day).alias("newest"))
+    newest = raw.where(F.col("date").isNotNull()).groupBy(*keys).agg(F.max(day).alias("newest"))
     loaded = tp.day_start(F.col("newest"))
     age = F.timestamp_diff("SECOND", loaded, as_of_col)
     return newest.select(
-        "meter_id",
+        *keys,
         loaded.alias("max_loaded_at"),
         age.cast("bigint").alias("age_seconds"),
     ).withColumn(

@@ -273,3 +273,25 @@ def test_empty_input_keeps_schemas(spark, tables_dir):
     for name in ("rollup_daily", "rollup_30min", "demand_supply_balance", "executive_summary", "peak_periods"):
         df = getattr(products, name)(spark, folder)
         assert df.count() == 0 and df.columns
+
+
+def test_series_keys_are_optional(spark, golden):
+    """With no series keys the rollups, balance and report treat all readings as one series."""
+    import os
+
+    from sunledger.operators import balance, calendars, profiles, quality, reports, rollups, staging
+    from sunledger.sources import scan_readings
+
+    raw = scan_readings(spark, os.path.join(golden, "power_readings.parquet"))
+    staged = staging.stage_readings(raw)
+    for grain in rollups.GRAINS:
+        per_meter = sorted(tuple(r)[1:] for r in rollups.rollup(staged, grain).collect())
+        single = sorted(tuple(r) for r in rollups.rollup(staged, grain, keys=()).collect())
+        assert per_meter == single
+    hourly = rollups.partials(staged, "hour", keys=())
+    state = balance.balance_state(profiles.daily_with_peaks(hourly, keys=()), calendars.date_dimension(hourly), keys=())
+    assert {r.recorded_date: r.solar_coverage_pct for r in balance.demand_supply_balance(state, keys=()).collect()}[dt.date(2023, 1, 15)] == 33.33
+    yoy = {r.month_start_date: r.yoy_solar_change_pct for r in reports.solar_year_over_year(rollups.partials(staged, "day", keys=()), keys=()).collect()}
+    assert yoy[dt.date(2025, 1, 1)] == 50.0
+    fresh = quality.source_freshness(raw, "2025-01-03 12:00:00", keys=()).collect()
+    assert len(fresh) == 1 and fresh[0].status == "warn"
