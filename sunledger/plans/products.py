@@ -433,3 +433,28 @@ def solar_output_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Meter-days with solar energy far below what season, hour and capacity lead one to expect."""
     i = Inputs(spark, tables_dir)
     return analytics.solar_output_anomalies(i.hourly, i.meters)
+
+
+# Whole-system views (all meters as one series) ---------------------------------------
+
+
+def system_rollup_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics, energy and year-to-date energy of all readings taken as one series."""
+    staged = Inputs(spark, tables_dir).staged
+    return rollups.finish(rollups.partials(staged, "day", keys=()), "day", keys=())
+
+
+def system_executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly executive report with all meters taken as one series."""
+    i = Inputs(spark, tables_dir)
+    daily = rollups.partials(i.staged, "day", keys=())
+    cov_units = F.when(
+        F.col("sum_d") > 0, exact.round_half_away(F.col("sum_s").cast("decimal(38,0)") * 10000, F.col("sum_d"))
+    ).otherwise(F.lit(0))
+    days = daily.select(
+        "*",
+        cov_units.cast("bigint").alias("cov_units"),
+        (F.col("sum_d") / F.col("n")).alias("avg_demand_mw"),
+        (F.col("sum_s") / F.col("n")).alias("avg_solar_mw"),
+    )
+    return reports.executive_summary(balance.with_yearly_prices(days, i.prices, "left"), keys=())
