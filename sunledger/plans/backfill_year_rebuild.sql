@@ -1,4 +1,4 @@
--- Rows of the daily rollup in the rebuilt year (2024), with running totals from 1 January.
+-- Rows of the daily rollup in the rebuilt year (2025), with running totals from 1 January.
 SELECT * FROM (
 WITH staged AS (
     SELECT meter_id, area_code,
@@ -26,4 +26,4 @@ SELECT meter_id, k AS recorded_date,
        CAST(sum(ss) OVER w * 5 AS DOUBLE) / 60 AS cumulative_solar_energy_mwh
 FROM b
 WINDOW w AS (PARTITION BY meter_id, year(k) ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-) WHERE year(recorded_date) = 2024
+) WHERE year(recorded_date) = 2025

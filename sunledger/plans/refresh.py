@@ -132,7 +132,9 @@ def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     b = build_all(spark, tables_dir, out_dir)
     sources.publish_table(declared_checks(b), f"{b.location}/mart_quality_checks", "mart_quality_checks")
-    counts = [(name, b.products[name].count()) for name in PRODUCT_KEYS]
+    # The staged view holds exactly the rows stored as the fact; count the stored copy.
+    counted = {name: b.products["readings_fact" if name == "stage_readings" else name] for name in PRODUCT_KEYS}
+    counts = [(name, df.count()) for name, df in counted.items()]
     return spark.createDataFrame(counts, "product string, row_count bigint")
 
 
@@ -154,7 +156,7 @@ def rebuild_year(staged: DataFrame, year: int, location: str) -> DataFrame:
     return stored.where(F.col("year") == year).drop("year")
 
 
-def backfill_year_rebuild(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+def backfill_year_rebuild(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
     """Store the daily rollup partitioned by year, then rebuild ``year`` alone and return its rows."""
     i = Inputs(spark, tables_dir)
     location = f"{new_run_dir(spark, 'backfill_year_rebuild')}/rollup_daily"
