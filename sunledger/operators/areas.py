@@ -76,17 +76,14 @@ def area_monthly_report(staged: DataFrame, rates: DataFrame, factors: DataFrame,
     Cost needs the year's tariff and CO2 the year's factor; each is null without it.
     The lookups hold one row per year and are broadcast.
     """
-    adm = area_day_meter(staged).withColumn("month_start", tp.month_start(F.col("day")))
-    days = adm.groupBy("area_code", "month_start", "day").agg(F.sum("sum_d").alias("sum_d"), F.sum("sum_s").alias("sum_s"))
-    per_month = days.groupBy("area_code", "month_start").agg(
+    adm = area_day_meter(staged)
+    m = adm.groupBy("area_code", tp.month_start(F.col("day")).alias("month_start")).agg(
         F.sum("sum_d").alias("sum_d"),
         F.sum("sum_s").alias("sum_s"),
-        F.count(F.lit(1)).alias("operating_days"),
+        F.countDistinct("day").alias("operating_days"),
+        F.countDistinct("meter_id").alias("meters_reporting"),
     )
-    meters = adm.groupBy("area_code", "month_start", "meter_id").agg(F.count(F.lit(1)).alias("d")).groupBy(
-        "area_code", "month_start"
-    ).agg(F.count(F.lit(1)).alias("meters_reporting"))
-    m = per_month.join(meters, ["area_code", "month_start"], "inner").withColumn("y", F.year("month_start"))
+    m = m.withColumn("y", F.year("month_start"))
     r = rates.where(F.col("rate_category") == rate_category).select(F.col("fiscal_year").alias("y"), "electricity_rate_yen_per_kwh")
     f = factors.where(F.col("provider") == provider).select(F.col("fiscal_year").alias("y"), "co2_factor_t_per_kwh")
     m = m.join(F.broadcast(r), "y", "left").join(F.broadcast(f), "y", "left")

@@ -41,16 +41,18 @@ def read_meters(spark: SparkSession, location: str) -> DataFrame:
 def validate_lookup(df: DataFrame, key: list[str], name: str) -> DataFrame:
     """Fail unless every column is non-null and ``key`` is unique; return ``df`` unchanged.
 
-    The lookups hold one row per year and category, so this is one tiny aggregate.
+    One aggregate (rows per key, nulls per column) answers both questions; the lookups
+    hold one row per year and category, so it is tiny.
     """
-    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
-    null_counts = df.agg(*nulls).first().asDict()
-    broken = {c: n for c, n in null_counts.items() if n}
-    repeated = df.groupBy(*key).count().where("count > 1").limit(1).count()
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in df.columns],
+    )
+    totals = per_key.agg(F.max("_rows").alias("_rows"), *[F.sum(f"_null_{c}").alias(c) for c in df.columns]).first().asDict()
+    broken = {c: n for c, n in totals.items() if c != "_rows" and n}
+    repeated = (totals["_rows"] or 0) > 1
     if broken or repeated:
-        raise LookupValidationError(
-            f"{name}: null values {broken or 'none'}; repeated key {tuple(key)}: {bool(repeated)}"
-        )
+        raise LookupValidationError(f"{name}: null values {broken or 'none'}; repeated key {tuple(key)}: {repeated}")
     return df
 
 
