@@ -71,23 +71,31 @@ def build_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     i = Inputs(spark, tables_dir, **params)
     b = Build(out)
 
-    def table(name: str, df: DataFrame, partition_by=()) -> DataFrame:
-        b.products[name] = sources.publish_table(df, f"{out}/{name}", name, partition_by)
+    def table(name: str, df: DataFrame, year_of: str | None = None) -> DataFrame:
+        """Store a product; large ones are partitioned by the year of column ``year_of``."""
+        if year_of is None:
+            b.products[name] = sources.publish_table(df, f"{out}/{name}", name)
+        else:
+            stored = sources.publish_table(df.withColumn("year", F.year(year_of)), f"{out}/{name}", partition_by=("year",))
+            b.products[name] = sources.publish_view(stored.drop("year"), name)
         return b.products[name]
 
-    def state(name: str, df: DataFrame) -> DataFrame:
-        return sources.publish_table(df, f"{out}/_state/{name}")
+    def state(name: str, df: DataFrame, year_of: str | None = None) -> DataFrame:
+        if year_of is None:
+            return sources.publish_table(df, f"{out}/_state/{name}")
+        stored = sources.publish_table(df.withColumn("year", F.year(year_of)), f"{out}/_state/{name}", partition_by=("year",))
+        return stored.drop("year")
 
     b.lookups["load_electricity_rates"] = sources.publish_table(i.rates, f"{out}/electricity_rates", "electricity_rates")
     b.lookups["load_emission_factors"] = sources.publish_table(i.factors, f"{out}/emission_factors", "emission_factors")
 
     b.products["stage_readings"] = sources.publish_view(i.staged, "stage_readings")
-    fact = table("readings_fact", i.staged)
+    fact = table("readings_fact", i.staged, year_of="recorded_date")
 
-    half = state("half_hourly", rollups.partials(fact, "30min"))
-    table("rollup_30min", rollups.finish(half, "30min"))
-    hourly = state("hourly", rollups.coarsen(half, "hour"))
-    table("rollup_hourly", rollups.finish(hourly, "hour"))
+    half = state("half_hourly", rollups.partials(fact, "30min"), year_of="day")
+    table("rollup_30min", rollups.finish(half, "30min"), year_of="period_start_at")
+    hourly = state("hourly", rollups.coarsen(half, "hour"), year_of="day")
+    table("rollup_hourly", rollups.finish(hourly, "hour"), year_of="period_start_at")
     daily_peaks = state("daily_peaks", profiles.daily_with_peaks(hourly))
     daily = daily_peaks.select("meter_id", "day", *rollups.PARTIAL_COLUMNS)
     table("rollup_daily", rollups.finish(daily, "day"))

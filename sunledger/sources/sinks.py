@@ -25,6 +25,7 @@ def publish_table(df: DataFrame, location: str, name: str | None = None, partiti
     writer.parquet(location)
     stored = df.sparkSession.read.parquet(location)
     if partition_by:
+        # Partition columns come back last; restore the written column order.
         stored = stored.select(*df.columns)
     if name:
         stored.createOrReplaceTempView(name)

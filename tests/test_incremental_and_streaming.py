@@ -103,7 +103,7 @@ def test_upsert_is_independent_of_batch_order_and_replays(spark, odd_dir, tmp_pa
 def test_full_refresh_twice_gives_identical_tables(spark, odd_dir, tmp_path):
     out = str(tmp_path / "marts")
     first = refresh.full_refresh(spark, odd_dir, out)
-    snapshot = {name: sorted_rows(spark.read.parquet(os.path.join(out, name))) for name in ("rollup_daily", "executive_summary", "demand_supply_kpi")}
+    snapshot = {name: sorted_rows(spark.read.parquet(os.path.join(out, name))) for name in ("rollup_daily", "executive_summary", "demand_supply_kpi", "readings_fact", "rollup_30min")}
     second = refresh.full_refresh(spark, odd_dir, out)
     assert sorted_rows(first) == sorted_rows(second)
     for name, rows in snapshot.items():
