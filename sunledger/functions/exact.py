@@ -52,6 +52,11 @@ def energy(power_sum: Column, minutes: int = SLOT_MINUTES) -> Column:
     return (power_sum.cast("bigint") * minutes).cast("double") / 60.0
 
 
+def energy_gap(demand_sum: Column, solar_sum: Column) -> Column:
+    """Demand energy minus solar energy, as the difference of the two published energies."""
+    return energy(demand_sum) - energy(solar_sum)
+
+
 def coverage_pct(solar_sum: Column, demand_sum: Column) -> Column:
     """Solar share of demand energy in percent to 2 decimals; 0 when demand is not positive."""
     return F.when(demand_sum > 0, rounded_ratio(solar_sum, demand_sum)).otherwise(F.lit(0.0))

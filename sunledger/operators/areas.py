@@ -66,7 +66,7 @@ def area_daily_balance(staged: DataFrame) -> DataFrame:
         "record_count",
         "meters_reporting",
         exact.coverage_pct(F.col("sum_s"), F.col("sum_d")).alias("solar_coverage_pct"),
-        exact.energy(F.col("sum_d") - F.col("sum_s")).alias("energy_gap_mwh"),
+        exact.energy_gap(F.col("sum_d"), F.col("sum_s")).alias("energy_gap_mwh"),
     )
 
 

@@ -68,7 +68,7 @@ def balance_state(daily_peaks: DataFrame, dates: DataFrame, keys: Sequence[str]
         exact.energy(F.col("sum_s")).alias("solar_energy_mwh"),
         cov_units.cast("bigint").alias("cov_units"),
         exact.units_to_double(cov_units, 2).alias("solar_coverage_pct"),
-        exact.energy(F.col("sum_d") - F.col("sum_s")).alias("energy_gap_mwh"),
+        exact.energy_gap(F.col("sum_d"), F.col("sum_s")).alias("energy_gap_mwh"),
         "peak_demand_hour",
         "peak_solar_hour",
         F.abs(F.col("peak_demand_hour") - F.col("peak_solar_hour")).alias("peak_gap_hours"),

@@ -16,5 +16,5 @@ g AS (
 SELECT area_code, d AS recorded_date, CAST(sd * 5 AS DOUBLE) / 60 AS demand_energy_mwh,
        CAST(ss * 5 AS DOUBLE) / 60 AS solar_energy_mwh, CAST(n AS BIGINT) AS record_count,
        CAST(m AS BIGINT) AS meters_reporting, CASE WHEN sd > 0 THEN sign(ss) * ((20000 * abs(ss) + sd) // (2 * sd)) / 100.0 ELSE 0.0 END AS solar_coverage_pct,
-       CAST((sd - ss) * 5 AS DOUBLE) / 60 AS energy_gap_mwh
+       CAST(sd * 5 AS DOUBLE) / 60 - CAST(ss * 5 AS DOUBLE) / 60 AS energy_gap_mwh
 FROM g

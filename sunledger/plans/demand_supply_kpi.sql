@@ -22,7 +22,7 @@ prices AS (
 )
 SELECT meter_id, day AS recorded_date,
        CAST(sd * 5 AS DOUBLE) / 60 AS demand_energy_mwh, CAST(ss * 5 AS DOUBLE) / 60 AS solar_energy_mwh,
-       CAST((sd - ss) * 5 AS DOUBLE) / 60 AS energy_gap_mwh,
+       CAST(sd * 5 AS DOUBLE) / 60 - CAST(ss * 5 AS DOUBLE) / 60 AS energy_gap_mwh,
        rate AS electricity_rate_yen_per_kwh, factor AS co2_factor_t_per_kwh,
        sign(sd * rate_u) * ((2 * abs(sd * rate_u * 5000000) + 600000000000) // 1200000000000) / 100.0 AS estimated_demand_cost_yen,
        sign(ss * rate_u) * ((2 * abs(ss * rate_u * 5000000) + 600000000000) // 1200000000000) / 100.0 AS solar_cost_saving_yen,

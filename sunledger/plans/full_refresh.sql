@@ -334,7 +334,7 @@ SELECT 'demand_supply_balance' AS product, CAST(count(*) AS BIGINT) AS row_count
            CAST(sd AS DOUBLE) / n AS avg_demand_mw, CAST(ss AS DOUBLE) / n AS avg_solar_mw,
            CAST(sd * 5 AS DOUBLE) / 60 AS demand_energy_mwh, CAST(ss * 5 AS DOUBLE) / 60 AS solar_energy_mwh,
            CASE WHEN sd > 0 THEN sign(ss) * ((20000 * abs(ss) + sd) // (2 * sd)) / 100.0 ELSE 0.0 END AS solar_coverage_pct,
-           CAST((sd - ss) * 5 AS DOUBLE) / 60 AS energy_gap_mwh,
+           CAST(sd * 5 AS DOUBLE) / 60 - CAST(ss * 5 AS DOUBLE) / 60 AS energy_gap_mwh,
            p.peak_demand_hour, p.peak_solar_hour,
            CAST(abs(p.peak_demand_hour - p.peak_solar_hour) AS INTEGER) AS peak_gap_hours
     FROM daily d JOIN peaks p ON d.meter_id = p.meter_id AND d.day = p.day
@@ -392,7 +392,7 @@ SELECT 'demand_supply_kpi' AS product, CAST(count(*) AS BIGINT) AS row_count FRO
     )
     SELECT meter_id, day AS recorded_date,
            CAST(sd * 5 AS DOUBLE) / 60 AS demand_energy_mwh, CAST(ss * 5 AS DOUBLE) / 60 AS solar_energy_mwh,
-           CAST((sd - ss) * 5 AS DOUBLE) / 60 AS energy_gap_mwh,
+           CAST(sd * 5 AS DOUBLE) / 60 - CAST(ss * 5 AS DOUBLE) / 60 AS energy_gap_mwh,
            rate AS electricity_rate_yen_per_kwh, factor AS co2_factor_t_per_kwh,
            sign(sd * rate_u) * ((2 * abs(sd * rate_u * 5000000) + 600000000000) // 1200000000000) / 100.0 AS estimated_demand_cost_yen,
            sign(ss * rate_u) * ((2 * abs(ss * rate_u * 5000000) + 600000000000) // 1200000000000) / 100.0 AS solar_cost_saving_yen,

@@ -131,7 +131,7 @@ def _kpi_state(i: Inputs) -> DataFrame:
         "sum_s",
         exact.energy(F.col("sum_d")).alias("demand_energy_mwh"),
         exact.energy(F.col("sum_s")).alias("solar_energy_mwh"),
-        exact.energy(F.col("sum_d") - F.col("sum_s")).alias("energy_gap_mwh"),
+        exact.energy_gap(F.col("sum_d"), F.col("sum_s")).alias("energy_gap_mwh"),
     )
 
 
