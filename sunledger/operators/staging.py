@@ -2,7 +2,8 @@
 
 Incomplete rows are dropped with ``isNotNull`` predicates, which reach the Parquet
 scan as pushed filters. Nothing is deduplicated: a reading delivered twice is staged
-twice and counts twice downstream, as the readings contract requires.
+twice and counts twice downstream; products that need one row per reading use
+the latest-reading upsert instead.
 """
 
 from __future__ import annotations

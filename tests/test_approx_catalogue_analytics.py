@@ -106,6 +106,7 @@ def test_clean_catalogue_is_idempotent_and_quarantines_unknown(spark, tables_dir
 
 
 def test_quarantine_reasons_in_order(spark, tables_dir):
+    # Made-up readings for the test, deliberately broken in each way the validation knows.
     rows = [
         (1, "AR01", "2024/01/05", "10:00:00", 1, 1, 100, T0),
         (1, "AR01", None, "10:00:00", 1, 1, 100, T0),
@@ -135,6 +136,7 @@ def test_quarantine_reasons_in_order(spark, tables_dir):
 
 
 def _synthetic_days(meter, days, shape, start=dt.date(2024, 1, 1)):
+    """Made-up full days of readings for one meter, demand given by ``shape(hour, day)``."""
     rows = []
     for k in range(days):
         day = start + dt.timedelta(days=k)
@@ -180,6 +182,7 @@ def test_solar_anomaly_flags_a_dark_day(spark, tables_dir):
     def row(meter, day, h, solar):
         return (meter, "AR01", day.strftime("%Y/%m/%d"), f"{h:02d}:00:00", 500, solar, 0, T0)
 
+    # Made-up sunny days for three meters; meter 3 has one dark day.
     rows = []
     for meter in (1, 2, 3):
         for k in range(5):

@@ -18,6 +18,7 @@ from .conftest import write_tables, yearly
 
 D = dt.date
 
+# Made-up readings for the test.
 FIXTURE = [
     ("2021/01/15", "12:00:00", 3000, 600, 20),
     ("2022/01/15", "12:00:00", 3600, 0, 0),

@@ -26,7 +26,10 @@ def slot_time(slot: int) -> str:
 
 
 def make_rows(seed: int = 3):
-    """Two meters over three days with gaps, repeats, corrections and surplus runs."""
+    """Two meters over three days with gaps, repeats, corrections and surplus runs.
+
+    The readings are made up for the test.
+    """
     rng = random.Random(seed)
     rows = []
     arrival = 0

@@ -15,6 +15,7 @@ SCHEMA = "fiscal_year int, rate_category string, rate double"
 
 
 def test_valid_and_empty_lookups_pass(spark):
+    # Made-up lookup rows for the test.
     ok = spark.createDataFrame([(2024, "a", 1.0), (2025, "a", 2.0), (2025, "b", 2.0)], SCHEMA)
     assert validate_lookup(ok, ["fiscal_year", "rate_category"], "rates") is ok
     validate_lookup(spark.createDataFrame([], SCHEMA), ["fiscal_year", "rate_category"], "rates")
