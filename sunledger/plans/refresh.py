@@ -176,21 +176,42 @@ def backfill_year_rebuild(spark: SparkSession, tables_dir: str, year: int = 2025
 # Incremental daily refresh ------------------------------------------------------------
 
 
+METER_BUCKETS = 64
+
+
+def meter_bucket(buckets: int = METER_BUCKETS):
+    """Stable hash bucket of a meter, a second partition level for incremental tables."""
+    return F.pmod(F.xxhash64("meter_id"), F.lit(buckets)).cast("int")
+
+
+def partition_filter(pairs: list[tuple], first: str, second: str = "meter_bucket"):
+    """A prunable predicate selecting the (first, second) partition pairs in ``pairs``."""
+    by_first: dict = {}
+    for a, b in pairs:
+        by_first.setdefault(a, []).append(b)
+    cond = None
+    for a, bs in by_first.items():
+        term = (F.col(first) == F.lit(a)) & F.col(second).isin(bs)
+        cond = term if cond is None else cond | term
+    return cond
+
+
 class IncrementalDaily:
     """Keeps a daily rollup current from newly arrived readings.
 
     Layout below ``location``: ``deltas/run=<n>`` holds the daily partial state of the
-    rows of run ``n`` (partitioned by year), ``daily`` holds the published rollup
-    partitioned by year, and ``commits/<n>.json`` records each committed run with its
+    rows of run ``n``, ``daily`` holds the published rollup, both partitioned by year
+    and meter hash bucket, and ``commits/<n>`` records each committed run with its
     arrival cutoff. A run reads only committed deltas plus its own, replaces only the
-    year partitions its rows touch (a late row changes its day and the later running
-    totals of that year), and commits last; re-running an uncommitted run rewrites the
-    same delta and yields the same table.
+    (year, bucket) partitions its rows touch (a late row changes its day and the later
+    running totals of that meter-year), and commits last; re-running an uncommitted
+    run rewrites the same delta and yields the same table.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = METER_BUCKETS):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.buckets = buckets
 
     def _commits(self) -> list[dict]:
         path = f"{self.location}/commits"
@@ -214,23 +235,31 @@ class IncrementalDaily:
         arrived = F.col("ingested_at") <= F.lit(cutoff).cast("timestamp")
         if last is not None:
             arrived = arrived & (F.col("ingested_at") > F.lit(last).cast("timestamp"))
-        delta = rollups.partials(staged.where(arrived), "day").withColumn("year", F.year("day"))
+        delta = (
+            rollups.partials(staged.where(arrived), "day")
+            .withColumn("year", F.year("day"))
+            .withColumn("meter_bucket", meter_bucket(self.buckets))
+        )
         delta_path = f"{self.location}/deltas/run={run_id}"
-        delta.write.mode("overwrite").partitionBy("year").parquet(delta_path)
-        years = [r["year"] for r in self.spark.read.parquet(delta_path).select("year").distinct().collect()]
-        if years:
+        delta.write.mode("overwrite").partitionBy("year", "meter_bucket").parquet(delta_path)
+        touched = [(r["year"], r["meter_bucket"]) for r in self.spark.read.parquet(delta_path).select("year", "meter_bucket").distinct().collect()]
+        if touched:
             deltas = self.spark.read.parquet(f"{self.location}/deltas")
-            wanted = deltas.where((F.col("run") <= run_id) & F.col("year").isin(years))
+            wanted = deltas.where((F.col("run") <= run_id) & partition_filter(touched, "year"))
             merged = rollups.merge_partials(wanted, ["meter_id", "day"])
-            daily = rollups.finish(merged, "day").withColumn("year", F.year("recorded_date"))
-            sources.overwrite_partitions(daily, f"{self.location}/daily", ["year"])
+            daily = (
+                rollups.finish(merged, "day")
+                .withColumn("year", F.year("recorded_date"))
+                .withColumn("meter_bucket", meter_bucket(self.buckets))
+            )
+            sources.overwrite_partitions(daily, f"{self.location}/daily", ["year", "meter_bucket"])
         record = json.dumps({"run": run_id, "cutoff": cutoff})
         self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
             f"{self.location}/commits/{run_id}"
         )
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.location}/daily").drop("year")
+        return self.spark.read.parquet(f"{self.location}/daily").drop("year", "meter_bucket")
 
 
 def arrival_cutoffs(raw: DataFrame, parts: int = 3) -> list[str]:
@@ -263,38 +292,43 @@ def incremental_daily_refresh(spark: SparkSession, tables_dir: str, cutoffs: lis
 
 
 class LatestReadings:
-    """A current-state table of readings keyed by meter, day and time, partitioned by month.
+    """A current-state table of readings keyed by meter, day and time.
 
-    ``merge`` combines a batch with the stored rows of the months the batch touches
-    (latest arrival wins, ties by largest values) and replaces only those month
-    partitions. The merge is a max over a total order, so replaying a batch or merging
-    batches in another order gives the same table.
+    Stored partitioned by reading month and meter hash bucket. ``merge`` combines a
+    batch with the stored rows of the (month, bucket) partitions the batch touches
+    (latest arrival wins, ties by largest values) and replaces only those partitions.
+    The merge is a max over a total order, so replaying a batch or merging batches in
+    another order gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int = METER_BUCKETS):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.buckets = buckets
         self._has_data = False
 
+    def _partitioned(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("month", tp.month_start(F.to_date("recorded_date"))).withColumn("meter_bucket", meter_bucket(self.buckets))
+
     def merge(self, staged_batch: DataFrame) -> None:
         shared_dir(self.spark)
-        batch = staged_batch.withColumn("month", tp.month_start(F.to_date("recorded_date")))
-        months = [r["month"] for r in batch.select("month").distinct().collect()]
-        if not months:
+        batch = self._partitioned(staged_batch)
+        touched = [(r["month"], r["meter_bucket"]) for r in batch.select("month", "meter_bucket").distinct().collect()]
+        if not touched:
             return
-        merged = batch.drop("month")
+        merged = batch.drop("month", "meter_bucket")
         if self._has_data:
-            current = self.spark.read.parquet(self.location).where(F.col("month").isin(months)).drop("month")
-            merged = merged.unionByName(current)
-        latest = intervals.latest_readings(merged).withColumn("month", tp.month_start(F.to_date("recorded_date")))
+            current = self.spark.read.parquet(self.location).where(partition_filter(touched, "month"))
+            merged = merged.unionByName(current.drop("month", "meter_bucket"))
+        latest = self._partitioned(intervals.latest_readings(merged))
         if self._has_data:
             # The merge reads the partitions it replaces: cut the lineage first.
             latest = latest.checkpoint()
-        sources.overwrite_partitions(latest, self.location, ["month"])
+        sources.overwrite_partitions(latest, self.location, ["month", "meter_bucket"])
         self._has_data = True
 
     def table(self) -> DataFrame:
-        return self.spark.read.parquet(self.location).drop("month")
+        return self.spark.read.parquet(self.location).drop("month", "meter_bucket")
 
 
 def upsert_latest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
