@@ -21,6 +21,21 @@ SLOT_MINUTES = 5
 KWH_PER_UNIT = 10000
 
 
+# Sums of double-valued figures (means of means, energies) are accumulated in this
+# decimal type, so their result does not depend on partitioning or summation order.
+STABLE_SUM = "decimal(38,18)"
+
+
+def stable_sum(values: Column) -> Column:
+    """Order-independent sum of a double column, as a double."""
+    return F.sum(values.cast(STABLE_SUM)).cast("double")
+
+
+def stable_mean(values: Column) -> Column:
+    """Order-independent mean of a double column (nulls ignored), as a double."""
+    return F.sum(values.cast(STABLE_SUM)).cast("double") / F.count(values)
+
+
 def floor_div(a: Column, b: Column) -> Column:
     """floor(a / b) for integral ``a`` and positive integral ``b``, exactly."""
     a = a.cast(_INT)

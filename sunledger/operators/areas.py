@@ -17,7 +17,7 @@ from . import rollups
 
 # Sums of per-meter means are accumulated in decimal so their result does not depend
 # on the order in which partitions are combined.
-_MEAN_SUM = "decimal(38,18)"
+_MEAN_SUM = exact.STABLE_SUM
 
 
 def area_load_30min(staged: DataFrame) -> DataFrame:

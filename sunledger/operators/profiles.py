@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import exact
 from . import calendars
 from .rollups import DEFAULT_KEYS
 
@@ -111,8 +112,8 @@ def daily_profile(hourly_partials: DataFrame, dates: DataFrame, hours: DataFrame
 def seasonal_hour_profile(profile: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Typical day per series: unweighted mean of the daily hourly means by season, weekend flag and hour."""
     return profile.groupBy(*keys, "season", "is_weekend", "hour_of_day").agg(
-        F.avg("avg_demand_mw").alias("avg_demand_mw"),
-        F.avg("avg_solar_mw").alias("avg_solar_mw"),
+        exact.stable_mean(F.col("avg_demand_mw")).alias("avg_demand_mw"),
+        exact.stable_mean(F.col("avg_solar_mw")).alias("avg_solar_mw"),
         F.count(F.lit(1)).alias("days"),
     )
 

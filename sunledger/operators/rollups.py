@@ -228,7 +228,7 @@ def grain_reconciliation(half_hourly: DataFrame, keys: Sequence[str] = DEFAULT_K
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     totals = stacked.groupBy(*keys, "year").agg(
-        *[F.coalesce(F.sum(F.when(F.col("grain") == label, F.col("e"))), F.lit(0.0)).alias(f"energy_{label}") for label in grains],
+        *[F.coalesce(exact.stable_sum(F.when(F.col("grain") == label, F.col("e"))), F.lit(0.0)).alias(f"energy_{label}") for label in grains],
         F.sum("n").alias("records_daily"),
     )
     four = [F.col(f"energy_{x}") for x in ("30min", "hourly", "daily", "monthly")]
