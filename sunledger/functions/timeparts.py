@@ -25,6 +25,15 @@ def parse_reading_date(text: Column) -> Column:
     return F.when(text.isNotNull() & parsed.isNull(), F.raise_error(F.concat(F.lit("impossible reading date: "), text))).otherwise(parsed)
 
 
+def require_date(parsed: Column, text: Column) -> Column:
+    """``parsed``, failing the job where ``text`` is present but did not parse.
+
+    Pass ``parsed`` as a column computed in an earlier projection, so the date is
+    parsed once per row rather than once for the check and once for the value.
+    """
+    return F.when(parsed.isNull() & text.isNotNull(), F.raise_error(F.concat(F.lit("impossible reading date: "), text))).otherwise(parsed)
+
+
 def try_parse_reading_date(text: Column) -> Column:
     """DATE of a reading day, or null when the text is not a real date."""
     return F.try_to_date(text, DATE_PATTERN)

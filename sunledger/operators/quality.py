@@ -165,8 +165,8 @@ def source_freshness(raw: DataFrame, as_of, keys: Sequence[str] = ("meter_id",))
     With ``keys=()`` the whole source is one series.
     """
     as_of_col = as_of if not isinstance(as_of, str) else F.lit(as_of).cast("timestamp_ntz")
-    day = tp.parse_reading_date(F.col("date"))
-    newest = raw.where(F.col("date").isNotNull()).groupBy(*keys).agg(F.max(day).alias("newest"))
+    dated = raw.where(F.col("date").isNotNull()).withColumn("_day", tp.try_parse_reading_date(F.col("date")))
+    newest = dated.groupBy(*keys).agg(F.max(tp.require_date(F.col("_day"), F.col("date"))).alias("newest"))
     loaded = tp.day_start(F.col("newest"))
     age = F.timestamp_diff("SECOND", loaded, as_of_col)
     return newest.select(
@@ -208,8 +208,8 @@ def classify_readings(raw: DataFrame, meters: DataFrame) -> DataFrame:
 
 def unregistered_meter_readings(raw: DataFrame, meters: DataFrame) -> DataFrame:
     """Meters that send readings but are missing from the catalogue, with what they sent."""
-    day = tp.parse_reading_date(F.col("date"))
-    per_meter = raw.groupBy("meter_id").agg(
+    day = tp.require_date(F.col("_day"), F.col("date"))
+    per_meter = raw.withColumn("_day", tp.try_parse_reading_date(F.col("date"))).groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("reading_rows"),
         F.min(day).alias("first_reading_date"),
         F.max(day).alias("last_reading_date"),

@@ -49,11 +49,12 @@ def stage_readings(raw: DataFrame) -> DataFrame:
 
     A non-null date that is not a real calendar date fails the job.
     """
-    complete = drop_incomplete(raw)
+    # The parse is its own projection so the impossible-date check reuses its result.
+    complete = drop_incomplete(raw).withColumn("_day", tp.try_parse_reading_date(F.col("date")))
     return complete.select(
         "meter_id",
         "area_code",
-        tp.day_start(tp.parse_reading_date(F.col("date"))).alias("recorded_date"),
+        tp.day_start(tp.require_date(F.col("_day"), F.col("date"))).alias("recorded_date"),
         F.col("time").alias("recorded_time"),
         F.col("demand").alias("demand_mw"),
         F.col("solar").alias("solar_mw"),
