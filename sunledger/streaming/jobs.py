@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions import timeparts as tp
 from ..operators import rollups, staging
-from ..session import new_run_dir
+from ..session import new_run_dir, shared_dir
 from ..sources import schemas
 
 READINGS_FILE = "power_readings.parquet"
@@ -151,10 +151,19 @@ class ReadingDeduplication(StreamingJob):
 
 
 class MeterHeartbeat(StreamingJob):
-    """Per meter: newest reading time, latest arrival and rows seen."""
+    """Per meter: newest reading time, latest arrival and rows seen.
+
+    Besides the changelog, every micro-batch merges its updated meters into the
+    stored current-state table ``current`` (one row per meter, newest batch wins).
+    Replaying a batch merges the same rows again and leaves the table unchanged.
+    """
 
     key = ("meter_id",)
 
+    @property
+    def current_location(self) -> str:
+        return f"{self.location}/current"
+
     def updates(self, staged: DataFrame) -> DataFrame:
         t = F.col("recorded_time")
         reading_at = F.col("recorded_date") + F.make_dt_interval(
@@ -166,8 +175,38 @@ class MeterHeartbeat(StreamingJob):
             F.count(F.lit(1)).alias("rows_seen"),
         )
 
+    def on_batch(self) -> Callable[[DataFrame, int], None]:
+        log = changelog_writer(self.changelog_location)
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            log(batch, batch_id)
+            spark = batch.sparkSession
+            shared_dir(spark)
+            updates = spark.read.parquet(f"{self.changelog_location}/batch_id={batch_id}").withColumn("batch_id", F.lit(batch_id).cast("long"))
+            merged = updates
+            if _exists(spark, self.current_location):
+                merged = spark.read.parquet(self.current_location).unionByName(updates)
+            # The merge reads the table it replaces: cut the lineage before writing.
+            current = current_state(merged, self.key).join(
+                merged.groupBy(*self.key).agg(F.max("batch_id").alias("batch_id")), list(self.key)
+            ).checkpoint()
+            current.write.mode("overwrite").parquet(self.current_location)
+
+        return write
+
     def result(self) -> DataFrame:
-        return self.state()
+        return self.spark.read.parquet(self.current_location).drop("batch_id")
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` holds a readable table."""
+    try:
+        spark.read.parquet(location).schema
+        return True
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return False
+        raise
 
 
 def _run(job: StreamingJob, spark: SparkSession, tables_dir: str) -> StreamingJob:
