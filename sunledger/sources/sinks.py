@@ -18,12 +18,20 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def publish_table(df: DataFrame, location: str, name: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` to ``location`` (replacing its contents) and return the stored copy."""
+    """Write ``df`` to ``location`` (replacing its contents) and return the stored copy.
+
+    ``location`` is a folder, or a catalog table name (no ``/``) written with
+    ``saveAsTable``.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
-    stored = df.sparkSession.read.parquet(location)
+    if "/" not in location:
+        writer.format("parquet").saveAsTable(location)
+        stored = df.sparkSession.table(location)
+    else:
+        writer.parquet(location)
+        stored = df.sparkSession.read.parquet(location)
     if partition_by:
         # Partition columns come back last; restore the written column order.
         stored = stored.select(*df.columns)

@@ -47,3 +47,13 @@ def test_readings_schema(spark, tables_dir):
     folder = write_tables(tables_dir, [(1, "AR01", "2024/1/1", "00:00:00", 1, 2, 3, t)])
     raw = scan_readings(spark, os.path.join(folder, "power_readings.parquet"))
     assert [f.dataType.simpleString() for f in raw.schema] == ["bigint", "string", "string", "string", "bigint", "bigint", "bigint", "timestamp"]
+
+
+def test_publish_to_catalog_table(spark, tables_dir):
+    from sunledger.sources import publish_table
+
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    stored = publish_table(df, "sunledger_publish_check")
+    assert sorted(map(tuple, stored.collect())) == [(1, "a"), (2, "b")]
+    again = publish_table(df.where("k = 1"), "sunledger_publish_check")
+    assert again.count() == 1
