@@ -53,6 +53,33 @@ def check_unique_key(df: DataFrame, relation: str, key: Sequence[str]) -> DataFr
     )
 
 
+def check_relation(df: DataFrame, relation: str, key: Sequence[str], required: Sequence[str]) -> DataFrame:
+    """Not-null checks of ``required`` and the unique check of ``key``, from one scan.
+
+    Rows are grouped by the key (map-side combined), each group carrying its null
+    counts; one more aggregate sums the nulls and counts keys seen more than once.
+    """
+    required = list(required)
+    per_key = df.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(required)],
+    )
+    totals = per_key.agg(
+        F.count_if(F.col("_rows") > 1).alias("_repeated"),
+        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(required))],
+    )
+    pairs = [f"'not_null', '{c}', coalesce(_n{i}, 0)" for i, c in enumerate(required)]
+    pairs.append(f"'unique', '{','.join(key)}', _repeated")
+    rows = totals.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) as (check, columns, failures)")
+    return rows.select(
+        F.lit(relation).alias("relation"),
+        "check",
+        "columns",
+        F.col("failures").cast("bigint").alias("failures"),
+        (F.col("failures") == 0).alias("passed"),
+    )
+
+
 def check_not_null_readings(raw: DataFrame) -> DataFrame:
     """Null count of every raw column, every row counted."""
     checks = check_not_null(raw, "power_readings")

@@ -119,13 +119,17 @@ def build_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
 
 def declared_checks(b: Build) -> DataFrame:
-    """Every declared not-null and unique-key check over the built products and lookups."""
+    """Every declared not-null and unique-key check over the built products and lookups.
+
+    Each relation is checked in one pass. The staged view holds exactly the rows
+    stored as the fact, so its checks read the stored fact instead of re-staging.
+    """
     parts = []
     for name, df in [*b.products.items(), *b.lookups.items()]:
         key = PRODUCT_KEYS.get(name) or LOOKUP_KEYS[name]
+        data = b.products["readings_fact"] if name == "stage_readings" else df
         required = [c for c in df.columns if c not in NULLABLE.get(name, ())]
-        parts.append(quality.check_not_null(df, name, required))
-        parts.append(quality.check_unique_key(df, name, list(key)))
+        parts.append(quality.check_relation(data, name, list(key), required))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
