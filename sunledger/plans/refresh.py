@@ -316,7 +316,15 @@ class LatestReadings:
 
     def merge(self, staged_batch: DataFrame) -> None:
         shared_dir(self.spark)
-        batch = self._partitioned(staged_batch)
+        # The batch is read twice (touched partitions, then the merge); keep it cached
+        # for the merge. A lost cached block is recomputed from the batch's lineage.
+        batch = self._partitioned(staged_batch).persist()
+        try:
+            self._merge(batch)
+        finally:
+            batch.unpersist()
+
+    def _merge(self, batch: DataFrame) -> None:
         touched = [(r["month"], r["meter_bucket"]) for r in batch.select("month", "meter_bucket").distinct().collect()]
         if not touched:
             return
