@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from .plans import products, refresh
 from .session import build_session
 from .streaming import jobs as streaming
@@ -20,11 +22,13 @@ MODULES = (products, refresh, streaming)
 
 
 def find_job(name: str):
-    """The job called ``name``: a public function of the job modules taking (spark, tables_dir)."""
+    """The job called ``name``: a public function of the job modules from (spark, tables_dir) to a DataFrame."""
     for module in MODULES:
         job = getattr(module, name, None)
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_"):
-            if list(inspect.signature(job).parameters)[:2] == ["spark", "tables_dir"]:
+            signature = inspect.signature(job)
+            takes_tables = list(signature.parameters)[:2] == ["spark", "tables_dir"]
+            if takes_tables and signature.return_annotation in ("DataFrame", DataFrame):
                 return job
     raise SystemExit(f"unknown product {name!r}")
 
