@@ -15,6 +15,7 @@ newest batch.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -209,8 +210,22 @@ def _exists(spark: SparkSession, location: str) -> bool:
         raise
 
 
+def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table of ``tables_dir`` as a stream.
+
+    A table stored as a folder of files (the usual layout at scale, and any remote
+    location) is streamed as that folder; a single local file is streamed from its
+    folder with a file-name filter.
+    """
+    location = f"{tables_dir.rstrip('/')}/{READINGS_FILE}"
+    local = location.removeprefix("file:")
+    if "://" in local or os.path.isdir(local):
+        return spark.readStream.schema(schemas.RAW_READINGS).parquet(location)
+    return readings_stream(spark, tables_dir)
+
+
 def _run(job: StreamingJob, spark: SparkSession, tables_dir: str) -> StreamingJob:
-    job.process(readings_stream(spark, tables_dir))
+    job.process(table_stream(spark, tables_dir))
     return job
 
 

@@ -153,3 +153,11 @@ def test_heartbeat_state_survives_restart(spark, arrival_chunks, odd_dir, tmp_pa
     staged = staging.stage_readings(scan_readings(spark, os.path.join(odd_dir, "power_readings.parquet")))
     rows_seen = {r.meter_id: r.rows_seen for r in job.result().collect()}
     assert rows_seen == {r.meter_id: r["count"] for r in staged.groupBy("meter_id").count().collect()}
+
+
+def test_streaming_reads_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
+    folder = tmp_path / "tables"
+    spark.read.parquet(os.path.join(odd_dir, "power_readings.parquet")).repartition(3).write.parquet(str(folder / "power_readings.parquet"))
+    got = streaming.meter_heartbeat_stream(spark, str(folder))
+    expected = streaming.meter_heartbeat_stream(spark, odd_dir)
+    assert sorted_rows(got) == sorted_rows(expected)
