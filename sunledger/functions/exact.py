@@ -72,6 +72,12 @@ def energy_gap(demand_sum: Column, solar_sum: Column) -> Column:
     return energy(demand_sum) - energy(solar_sum)
 
 
+def coverage_units(solar_sum: Column, demand_sum: Column) -> Column:
+    """Solar share of demand in hundredths of a percent, rounded exactly; 0 when demand is not positive."""
+    units = round_half_away(solar_sum.cast(_INT) * 10000, demand_sum)
+    return F.when(demand_sum > 0, units).otherwise(F.lit(0)).cast("bigint")
+
+
 def coverage_pct(solar_sum: Column, demand_sum: Column) -> Column:
     """Solar share of demand energy in percent to 2 decimals; 0 when demand is not positive."""
     return F.when(demand_sum > 0, rounded_ratio(solar_sum, demand_sum)).otherwise(F.lit(0.0))

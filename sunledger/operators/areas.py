@@ -217,7 +217,7 @@ def meter_coverage_ranking(staged: DataFrame) -> DataFrame:
         F.sum("demand_mw").alias("sum_d"),
         F.sum("solar_mw").alias("sum_s"),
     )
-    cov_units = F.when(F.col("sum_d") > 0, exact.round_half_away(F.col("sum_s").cast("decimal(38,0)") * 10000, F.col("sum_d"))).otherwise(F.lit(0))
+    cov_units = exact.coverage_units(F.col("sum_s"), F.col("sum_d"))
     g = g.withColumn("cov_units", cov_units.cast("bigint"))
     values = g.select("area_code", "year", "cov_units").distinct()
     w = Window.partitionBy("area_code", "year").orderBy(F.col("cov_units").desc())

@@ -52,7 +52,7 @@ def balance_state(daily_peaks: DataFrame, dates: DataFrame, keys: Sequence[str]
     of a percent (``cov_units``) for exact monthly and yearly reports.
     """
     tagged = calendars.join_date_dimension(daily_peaks, dates)
-    cov_units = F.when(F.col("sum_d") > 0, exact.round_half_away(F.col("sum_s").cast("decimal(38,0)") * 10000, F.col("sum_d"))).otherwise(F.lit(0))
+    cov_units = exact.coverage_units(F.col("sum_s"), F.col("sum_d"))
     return tagged.select(
         *keys,
         "day",

@@ -111,8 +111,6 @@ class Inputs:
         """Daily partial state (no peaks needed) left-joined to prices, with coverage units."""
         d = self.daily.withColumn(
             "cov_units",
-            F.when(F.col("sum_d") > 0, exact.round_half_away(F.col("sum_s").cast("decimal(38,0)") * 10000, F.col("sum_d")))
-            .otherwise(F.lit(0))
-            .cast("bigint"),
+            exact.coverage_units(F.col("sum_s"), F.col("sum_d")),
         ).withColumn("avg_demand_mw", F.col("sum_d") / F.col("n")).withColumn("avg_solar_mw", F.col("sum_s") / F.col("n"))
         return balance.with_yearly_prices(d, self.prices, "left")

@@ -448,9 +448,7 @@ def system_executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly executive report with all meters taken as one series."""
     i = Inputs(spark, tables_dir)
     daily = rollups.partials(i.staged, "day", keys=())
-    cov_units = F.when(
-        F.col("sum_d") > 0, exact.round_half_away(F.col("sum_s").cast("decimal(38,0)") * 10000, F.col("sum_d"))
-    ).otherwise(F.lit(0))
+    cov_units = exact.coverage_units(F.col("sum_s"), F.col("sum_d"))
     days = daily.select(
         "*",
         cov_units.cast("bigint").alias("cov_units"),
