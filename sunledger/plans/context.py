@@ -5,8 +5,10 @@ rows and the partial states that several products share. Everything is lazy: a j
 only pays for what it touches, and products built from the same ``Inputs`` reuse
 the same DataFrames, so Spark can reuse identical shuffle stages within one plan.
 
-The hourly partials feed the daily state (with peaks), and the daily state feeds the
-weekly, monthly and report products, so one scan of the readings serves them all.
+Products that need hourly and daily state together (peaks, balance, dimensions,
+profiles) derive the daily state with its peaks from the hourly partials, so one scan
+of the readings serves them; a product of a single grain aggregates the staged rows
+directly at that grain, which is one map-side-combined shuffle.
 """
 
 from __future__ import annotations
