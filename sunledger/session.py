@@ -8,7 +8,6 @@ session and only filled in when it is unset (local runs and tests).
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,9 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder below the shared folder for one run of one job."""
+    """Path of a fresh folder below the shared folder for one run of one job."""
     base = shared_dir(spark)
-    path = f"{base}/sunledger/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{base}/sunledger/{label}-{uuid.uuid4().hex[:12]}"
