@@ -4,20 +4,45 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sunledger.llm.line_quality import score_quality
 from sunledger.llm.main_text import extract_main_text
 from sunledger.llm.quality_rules import apply_quality_rules
 from sunledger.llm.tables import read_table
 from sunledger.llm.token_counts import count_tokens
+from sunledger.llm.toxicity import tag_toxicity
 from sunledger.llm.url_filters import filter_urls
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of training, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def _predictions(scored: DataFrame, score: str, threshold: float) -> DataFrame:
+    """Scores with the fold of each document and the label that they predict."""
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), F.col(score).alias("score"), (F.col(score) >= threshold).cast("int").alias("predicted"))
+
+
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return apply_quality_rules(read_table(spark, tables, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labelled ones."""
+    labelled = read_table(spark, tables, "labels").where(~_held_out(5, 0))
+    return _predictions(tag_toxicity(read_table(spark, tables, "documents"), labelled), "toxicity", 0.5)
+
+
+def line_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document, learned from four fifths of the labelled ones."""
+    labelled = read_table(spark, tables, "labels").where(~_held_out(5, 0))
+    return _predictions(score_quality(read_table(spark, tables, "documents"), labelled), "line_quality", 0.3)
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by its address and its aliases."""
     return filter_urls(read_table(spark, tables, "pages"))
