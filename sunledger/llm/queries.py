@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.line_quality import score_quality
 from sunledger.llm.main_text import extract_main_text
+from sunledger.llm.near_duplicates import group_near_duplicates
 from sunledger.llm.quality_rules import apply_quality_rules
 from sunledger.llm.tables import read_table
 from sunledger.llm.token_counts import count_tokens
@@ -43,6 +44,12 @@ def line_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     return _predictions(score_quality(read_table(spark, tables, "documents"), labelled), "line_quality", 0.3)
 
 
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of every document by pairs of words, and whether it stands for its group."""
+    groups = group_near_duplicates(read_table(spark, tables, "documents"), shingle_words=2)
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by its address and its aliases."""
     return filter_urls(read_table(spark, tables, "pages"))
