@@ -208,7 +208,8 @@ def _links(docs: DataFrame, members: DataFrame, shingle_words: int, threshold_pc
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     dealt = members.select("doc_id", "cluster", "block", other).select("doc_id", "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(dealt.distinct(), "doc_id").groupBy("cluster", "i", "j").applyInPandas(compared, "doc_id long, first long")
+    # Candidates grow with the corpus, so they are never broadcast.
+    return texts.join(dealt.distinct().hint("merge"), "doc_id").groupBy("cluster", "i", "j").applyInPandas(compared, "doc_id long, first long")
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold_pct: int = 80) -> DataFrame:

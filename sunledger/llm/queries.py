@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunledger.llm.decontamination import find_contamination
 from sunledger.llm.line_quality import score_quality
 from sunledger.llm.main_text import extract_main_text
+from sunledger.llm.mixing import mix_sources
 from sunledger.llm.near_duplicates import group_near_duplicates
 from sunledger.llm.quality_rules import apply_quality_rules
 from sunledger.llm.tables import read_table
@@ -50,6 +52,24 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in an order that interleaves their sources by target weight."""
+    return mix_sources(read_table(spark, tables, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that repeat benchmark items, with a digest of those items."""
+    found = find_contamination(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by its address and its aliases."""
     return filter_urls(read_table(spark, tables, "pages"))

@@ -9,13 +9,12 @@ speak for toxicity. A document is as toxic as its most toxic word.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.llm import crf
@@ -144,16 +143,14 @@ def score_texts(texts: list[str], model: ToxicityModel, emissions: dict[str, flo
     return scores, found
 
 
-def tag_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 3000) -> DataFrame:
-    """Toxicity score from 0 to 1 of every document, with the offending spans.
+def toxicity_tagger(docs: DataFrame, labelled: DataFrame, max_labelled: int = 3000) -> Callable[[str], Column]:
+    """Learn from the labelled documents among ``docs``; returns a function of a text column.
 
     ``labelled`` gives ``doc_id`` and ``toxic`` (0 or 1) of documents to learn from. At
     most ``max_labelled`` of them, chosen by a hash of their id, are used; that bounds the
-    sample that the driver learns from.
-
-    One row per row of ``docs``: ``doc_id``, ``toxicity`` and ``toxic_spans``. Null and
-    empty texts score 0 and have no spans. Without labelled documents all texts score
-    alike. Only the columns ``doc_id`` and ``text`` are read.
+    sample that the driver learns from. The function gives a struct of ``toxicity``, from 0
+    to 1, and ``toxic_spans``. Null and empty texts score 0 and have no spans; without
+    labelled documents all texts score alike.
     """
     known = labelled.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
@@ -167,4 +164,14 @@ def tag_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 3000)
             scores, found = score_texts([t or "" for t in texts], model.value, emissions)
             yield pd.DataFrame({"toxicity": scores, "toxic_spans": found})
 
+    return tagged
+
+
+def tag_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 3000) -> DataFrame:
+    """Toxicity score of every document, with the offending spans.
+
+    One row per row of ``docs``: ``doc_id``, ``toxicity`` and ``toxic_spans``; see
+    ``toxicity_tagger``. Only the columns ``doc_id`` and ``text`` are read.
+    """
+    tagged = toxicity_tagger(docs, labelled, max_labelled)
     return docs.select("doc_id", tagged("text").alias("tagged")).select("doc_id", "tagged.*")
