@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm.decontamination import find_contamination
+from sunledger.llm.language_model import score_language
 from sunledger.llm.line_quality import score_quality
 from sunledger.llm.main_text import extract_main_text
 from sunledger.llm.mixing import mix_sources
@@ -70,6 +71,13 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log-probability of every document, learned from six sevenths of them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    scored = score_language(read_table(spark, tables, "documents"), ~_held_out(7, 2), ranks)
+    return scored.select("doc_id", _held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Allow or block every page by its address and its aliases."""
     return filter_urls(read_table(spark, tables, "pages"))

@@ -27,7 +27,7 @@ PRIOR_DOCS = 8.0
 #: Chains of the training sample have this many words at most; texts are cut, not dropped.
 CHAIN_WORDS = 200
 #: Documents, evenly taken from the sample, from which the chain's few weights are learned.
-CHAIN_DOCS = 1000
+CHAIN_DOCS = 600
 #: Words scored at once by a task, and distinct words whose score it remembers.
 BATCH_WORDS = 300_000
 REMEMBERED = 1_000_000
@@ -143,7 +143,7 @@ def score_texts(texts: list[str], model: ToxicityModel, emissions: dict[str, flo
     return scores, found
 
 
-def toxicity_tagger(docs: DataFrame, labelled: DataFrame, max_labelled: int = 3000) -> Callable[[str], Column]:
+def toxicity_tagger(docs: DataFrame, labelled: DataFrame, max_labelled: int = 2000) -> Callable[[str], Column]:
     """Learn from the labelled documents among ``docs``; returns a function of a text column.
 
     ``labelled`` gives ``doc_id`` and ``toxic`` (0 or 1) of documents to learn from. At
@@ -167,7 +167,7 @@ def toxicity_tagger(docs: DataFrame, labelled: DataFrame, max_labelled: int = 30
     return tagged
 
 
-def tag_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 3000) -> DataFrame:
+def tag_toxicity(docs: DataFrame, labelled: DataFrame, max_labelled: int = 2000) -> DataFrame:
     """Toxicity score of every document, with the offending spans.
 
     One row per row of ``docs``: ``doc_id``, ``toxicity`` and ``toxic_spans``; see
