@@ -63,7 +63,7 @@ def damped_weights(docs: DataFrame, source: Column, exponent: float, max_sources
     total = sizes.agg(F.sum("n")).first()[0] or 0
     weights = {row["name"]: row["n"] ** exponent for row in top}
     rest = total - sum(row["n"] for row in top)
-    return weights | ({"": rest**exponent} if rest or not weights else {})
+    return weights | ({"": max(rest, 1) ** exponent} if rest or not weights else {})
 
 
 def mix_sources(
