@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from .. import sources
 from ..functions import timeparts as tp
-from ..operators import balance, calendars, intervals, profiles, quality, reports, rollups
+from ..operators import balance, calendars, intervals, profiles, quality, reports, rollups, staging
 from ..session import new_run_dir, shared_dir
 from .context import Inputs
 
@@ -162,10 +162,10 @@ def mart_quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_year(staged: DataFrame, year: int, location: str) -> DataFrame:
     """Recompute the daily rollup of ``year`` and replace only that year's partition at ``location``."""
     in_year = staged.where(F.year("recorded_date") == year)
-    daily = rollups.finish(rollups.partials(in_year, "day"), "day").withColumn("year", F.year("recorded_date"))
-    sources.overwrite_partitions(daily, location, ["year"])
-    stored = staged.sparkSession.read.parquet(location)
-    return stored.where(F.col("year") == year).drop("year")
+    partition = f"{location}/year={year}"
+    # Written as a folder of its own, the partition also empties when the year has no rows.
+    rollups.finish(rollups.partials(in_year, "day"), "day").write.mode("overwrite").parquet(partition)
+    return staged.sparkSession.read.parquet(partition)
 
 
 def backfill_year_rebuild(spark: SparkSession, tables_dir: str, year: int = 2025) -> DataFrame:
@@ -174,7 +174,9 @@ def backfill_year_rebuild(spark: SparkSession, tables_dir: str, year: int = 2025
     location = f"{new_run_dir(spark, 'backfill_year_rebuild')}/rollup_daily"
     daily = rollups.finish(i.daily, "day").withColumn("year", F.year("recorded_date"))
     daily.write.mode("overwrite").partitionBy("year").parquet(location)
-    return rebuild_year(i.staged, year, location)
+    # The year begins the date text in all its forms, so other years are skipped at the scan.
+    of_year = staging.stage_readings(i.raw.where(F.col("date").startswith(f"{year}/")))
+    return rebuild_year(of_year, year, location)
 
 
 # Incremental daily refresh ------------------------------------------------------------
@@ -208,8 +210,9 @@ class IncrementalDaily:
     and meter hash bucket, and ``commits/<n>`` records each committed run with its
     arrival cutoff. A run reads only committed deltas plus its own, replaces only the
     (year, bucket) partitions its rows touch (a late row changes its day and the later
-    running totals of that meter-year), and commits last; re-running an uncommitted
-    run rewrites the same delta and yields the same table.
+    running totals of that meter-year), and commits last. ``started/<n>`` records the
+    cutoff before anything is written, so a run that stopped is finished as it began,
+    whatever the next cutoff is.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int = METER_BUCKETS):
@@ -217,8 +220,8 @@ class IncrementalDaily:
         self.location = location.rstrip("/")
         self.buckets = buckets
 
-    def _commits(self) -> list[dict]:
-        path = f"{self.location}/commits"
+    def _commits(self, kind: str = "commits") -> list[dict]:
+        path = f"{self.location}/{kind}"
         try:
             df = self.spark.read.schema("run long, cutoff string").option("recursiveFileLookup", "true").json(path)
             return sorted((r.asDict() for r in df.collect()), key=lambda r: r["run"])
@@ -231,11 +234,21 @@ class IncrementalDaily:
         commits = self._commits()
         return commits[-1]["cutoff"] if commits else None
 
-    def run(self, staged: DataFrame, cutoff: str) -> None:
+    def _record(self, kind: str, run_id: int, cutoff: str) -> None:
+        record = json.dumps({"run": run_id, "cutoff": cutoff})
+        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.location}/{kind}/{run_id}")
+
+    def run(self, staged: DataFrame, cutoff: str, finishing: bool = False) -> None:
         """Process staged rows that arrived after the last committed cutoff and at or before ``cutoff``."""
         commits = self._commits()
         run_id = (commits[-1]["run"] + 1) if commits else 0
         last = commits[-1]["cutoff"] if commits else None
+        started = next((r["cutoff"] for r in self._commits("started") if r["run"] == run_id), None)
+        if started is not None and started != cutoff and not finishing:
+            # An earlier run stopped before its commit: finish it first, rows and cutoff alike.
+            self.run(staged, started, finishing=True)
+            return self.run(staged, cutoff)
+        self._record("started", run_id, cutoff)
         arrived = F.col("ingested_at") <= F.lit(cutoff).cast("timestamp")
         if last is not None:
             arrived = arrived & (F.col("ingested_at") > F.lit(last).cast("timestamp"))
@@ -245,8 +258,9 @@ class IncrementalDaily:
             .withColumn("meter_bucket", meter_bucket(self.buckets))
         )
         delta_path = f"{self.location}/deltas/run={run_id}"
-        delta.write.mode("overwrite").partitionBy("year", "meter_bucket").parquet(delta_path)
-        touched = [(r["year"], r["meter_bucket"]) for r in self.spark.read.parquet(delta_path).select("year", "meter_bucket").distinct().collect()]
+        delta.repartition("year", "meter_bucket").write.mode("overwrite").partitionBy("year", "meter_bucket").parquet(delta_path)
+        # The schema is given: a run without new rows writes no file to infer it from.
+        touched = [(r["year"], r["meter_bucket"]) for r in self.spark.read.schema(delta.schema).parquet(delta_path).select("year", "meter_bucket").distinct().collect()]
         if touched:
             deltas = self.spark.read.parquet(f"{self.location}/deltas")
             wanted = deltas.where((F.col("run") <= run_id) & partition_filter(touched, "year"))
@@ -257,10 +271,7 @@ class IncrementalDaily:
                 .withColumn("meter_bucket", meter_bucket(self.buckets))
             )
             sources.overwrite_partitions(daily, f"{self.location}/daily", ["year", "meter_bucket"])
-        record = json.dumps({"run": run_id, "cutoff": cutoff})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.location}/commits/{run_id}"
-        )
+        self._record("commits", run_id, cutoff)
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/daily").drop("year", "meter_bucket")
@@ -309,7 +320,6 @@ class LatestReadings:
         self.spark = spark
         self.location = location.rstrip("/")
         self.buckets = buckets
-        self._has_data = False
 
     def _partitioned(self, df: DataFrame) -> DataFrame:
         return df.withColumn("month", tp.month_start(F.to_date("recorded_date"))).withColumn("meter_bucket", meter_bucket(self.buckets))
@@ -329,15 +339,15 @@ class LatestReadings:
         if not touched:
             return
         merged = batch.drop("month", "meter_bucket")
-        if self._has_data:
+        has_data = sources.is_folder(self.spark, self.location)
+        if has_data:
             current = self.spark.read.parquet(self.location).where(partition_filter(touched, "month"))
             merged = merged.unionByName(current.drop("month", "meter_bucket"))
         latest = self._partitioned(intervals.latest_readings(merged))
-        if self._has_data:
+        if has_data:
             # The merge reads the partitions it replaces: cut the lineage first.
             latest = latest.checkpoint()
         sources.overwrite_partitions(latest, self.location, ["month", "meter_bucket"])
-        self._has_data = True
 
     def table(self) -> DataFrame:
         return self.spark.read.parquet(self.location).drop("month", "meter_bucket")

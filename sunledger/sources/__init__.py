@@ -9,10 +9,12 @@ from .readers import (
     table_location,
     validate_lookup,
 )
-from .sinks import overwrite_partitions, publish_table, publish_view
+from .sinks import complete_versions, is_folder, overwrite_partitions, publish_table, publish_view
 
 __all__ = [
     "LookupValidationError",
+    "complete_versions",
+    "is_folder",
     "load_electricity_rates",
     "load_emission_factors",
     "overwrite_partitions",

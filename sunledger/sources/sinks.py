@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -40,10 +40,32 @@ def publish_table(df: DataFrame, location: str, name: str | None = None, partiti
     return stored
 
 
+def _path(spark: SparkSession, location: str):
+    """The file system of ``location``, as Hadoop sees it, and the path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is a folder on the file system it names, local or remote."""
+    files, path = _path(spark, location)
+    return files.exists(path) and files.getFileStatus(path).isDirectory()
+
+
+def complete_versions(spark: SparkSession, location: str) -> list[int]:
+    """Numbers n of the folders ``version=<n>`` whose write has finished, in order."""
+    files, path = _path(spark, f"{location}/version=*/_SUCCESS")
+    return sorted(int(f.getPath().getParent().getName().removeprefix("version=")) for f in files.globStatus(path) or [])
+
+
 def overwrite_partitions(df: DataFrame, location: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``location`` that ``df`` holds rows for."""
+    """Replace only the partitions of ``location`` that ``df`` holds rows for.
+
+    Rows of a partition are brought together first, so it gets one file, not one a task.
+    """
     (
-        df.write.mode("overwrite")
+        df.repartition(*partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(location)

@@ -15,7 +15,6 @@ newest batch.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions import timeparts as tp
 from ..operators import rollups, staging
 from ..session import new_run_dir, shared_dir
-from ..sources import schemas
+from ..sources import complete_versions, is_folder, schemas
 
 READINGS_FILE = "power_readings.parquet"
 
@@ -154,9 +153,10 @@ class ReadingDeduplication(StreamingJob):
 class MeterHeartbeat(StreamingJob):
     """Per meter: newest reading time, latest arrival and rows seen.
 
-    Besides the changelog, every micro-batch merges its updated meters into the
-    stored current-state table ``current`` (one row per meter, newest batch wins).
-    Replaying a batch merges the same rows again and leaves the table unchanged.
+    Besides the changelog, every micro-batch merges its updated meters into the newest
+    complete state of an earlier batch (one row per meter, newest batch wins) and stores
+    the result as its own version. A batch that was stopped while writing is replayed
+    from the same earlier state, so no meter is lost.
     """
 
     key = ("meter_id",)
@@ -185,29 +185,19 @@ class MeterHeartbeat(StreamingJob):
             shared_dir(spark)
             updates = spark.read.parquet(f"{self.changelog_location}/batch_id={batch_id}").withColumn("batch_id", F.lit(batch_id).cast("long"))
             merged = updates
-            if _exists(spark, self.current_location):
-                merged = spark.read.parquet(self.current_location).unionByName(updates)
-            # The merge reads the table it replaces: cut the lineage before writing.
+            earlier = [v for v in complete_versions(spark, self.current_location) if v < batch_id]
+            if earlier:
+                merged = spark.read.parquet(f"{self.current_location}/version={earlier[-1]}").unionByName(updates)
             current = current_state(merged, self.key).join(
                 merged.groupBy(*self.key).agg(F.max("batch_id").alias("batch_id")), list(self.key)
-            ).checkpoint()
-            current.write.mode("overwrite").parquet(self.current_location)
+            )
+            current.write.mode("overwrite").parquet(f"{self.current_location}/version={batch_id}")
 
         return write
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_location).drop("batch_id")
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    """Whether ``location`` holds a readable table."""
-    try:
-        spark.read.parquet(location).schema
-        return True
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-            return False
-        raise
+        newest = complete_versions(self.spark, self.current_location)[-1]
+        return self.spark.read.parquet(f"{self.current_location}/version={newest}").drop("batch_id")
 
 
 def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,8 +208,7 @@ def table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder with a file-name filter.
     """
     location = f"{tables_dir.rstrip('/')}/{READINGS_FILE}"
-    local = location.removeprefix("file:")
-    if "://" in local or os.path.isdir(local):
+    if is_folder(spark, location):
         return spark.readStream.schema(schemas.RAW_READINGS).parquet(location)
     return readings_stream(spark, tables_dir)
 

@@ -175,7 +175,7 @@ def test_day_ahead_forecast_on_held_out_day(spark, tables_dir):
     assert accuracy[0].half_hours == 48 and accuracy[0].mae_mw == 0.0
     fc = analytics.day_ahead_forecast(half).collect()
     assert len(fc) == 48 and {r.forecast_date for r in fc} == {dt.date(2024, 1, 22)}
-    assert {r.history_days for r in fc} == {4}
+    assert {r.history_days for r in fc} == {15}
 
 
 def test_solar_anomaly_flags_a_dark_day(spark, tables_dir):
