@@ -45,13 +45,13 @@ KPI_COLUMNS = (
 )
 
 
-def balance_state(daily_peaks: DataFrame, dates: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
+def balance_state(daily_peaks: DataFrame, dates: DataFrame | None = None, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
     """Daily partial state with peaks, tagged with season and weekend, plus balance figures.
 
     Keeps the integer sums (``sum_d``, ``sum_s``, ``n``) and the coverage in hundredths
     of a percent (``cov_units``) for exact monthly and yearly reports.
     """
-    tagged = calendars.join_date_dimension(daily_peaks, dates)
+    tagged = calendars.label_days(daily_peaks, dates)
     cov_units = exact.coverage_units(F.col("sum_s"), F.col("sum_d"))
     return tagged.select(
         *keys,
@@ -134,8 +134,8 @@ def demand_supply_kpi(state: DataFrame, prices: DataFrame, keys: Sequence[str] =
 
 
 def normalise_category(c):
-    """Tariff category with surrounding white space removed and lower-cased."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    """Tariff category in lower case, without surrounding white space of any script."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def kpi_by_tariff_category(state: DataFrame, meters: DataFrame, rates: DataFrame, factors: DataFrame, provider: str = "gridmain") -> DataFrame:

@@ -48,6 +48,22 @@ def time_of_day_dimension(hours: DataFrame, hour_col: str = "hour") -> DataFrame
     )
 
 
+def label_days(df: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Adds season and weekend flag of ``day``: from a stored dimension, else worked out on the row."""
+    if dates is not None:
+        return join_date_dimension(df, dates)
+    day = F.col("day")
+    return df.withColumns({"season": labels.season_label(F.month(day)), "is_weekend": labels.is_weekend(day)})
+
+
+def label_hours(df: DataFrame, hours: DataFrame | None = None) -> DataFrame:
+    """Adds day part and peak flag of ``hour``: from a stored dimension, else worked out on the row."""
+    if hours is not None:
+        return join_time_dimension(df, hours)
+    hour = F.col("hour")
+    return df.withColumns({"time_slot_label": labels.time_slot_label(hour), "is_peak_hour": labels.is_peak_hour(hour)})
+
+
 def join_date_dimension(df: DataFrame, dates: DataFrame, day_col: str = "day", columns=("season", "is_weekend")) -> DataFrame:
     """Inner join on the day, adding dimension ``columns``; the dimension is broadcast."""
     dim = dates.select(F.col("date_key").alias(day_col), *columns)

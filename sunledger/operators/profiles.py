@@ -91,10 +91,18 @@ def daily_with_peaks(hourly_partials: DataFrame, keys: Sequence[str] = DEFAULT_K
     )
 
 
-def daily_profile(hourly_partials: DataFrame, dates: DataFrame, hours: DataFrame, keys: Sequence[str] = DEFAULT_KEYS) -> DataFrame:
-    """Hourly means tagged with season, weekend flag, day part and peak flag; nothing aggregated."""
+def daily_profile(
+    hourly_partials: DataFrame,
+    dates: DataFrame | None = None,
+    hours: DataFrame | None = None,
+    keys: Sequence[str] = DEFAULT_KEYS,
+) -> DataFrame:
+    """Hourly means tagged with season, weekend flag, day part and peak flag; nothing aggregated.
+
+    Without stored dimensions the tags are worked out on the row, with no join.
+    """
     means = hourly_means(hourly_partials, keys)
-    tagged = calendars.join_time_dimension(calendars.join_date_dimension(means, dates), hours)
+    tagged = calendars.label_hours(calendars.label_days(means, dates), hours)
     return tagged.select(
         *keys,
         F.col("day").alias("recorded_date"),

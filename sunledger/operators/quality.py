@@ -184,11 +184,17 @@ def outage_intervals(staged: DataFrame) -> DataFrame:
     )
 
 
-def source_freshness(raw: DataFrame, as_of, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+def source_freshness(
+    raw: DataFrame,
+    as_of,
+    keys: Sequence[str] = ("meter_id",),
+    warn_after_hours: int = 24,
+    error_after_hours: int = 48,
+) -> DataFrame:
     """Per series: midnight of the newest reading date, its age at ``as_of`` and a status.
 
     Rows count when their date is present, whatever else is missing; the time of day
-    is ignored. Status is 'error' beyond two days, 'warn' beyond one day, else 'pass'.
+    is ignored. Status is 'error' or 'warn' beyond that many hours, else 'pass'.
     With ``keys=()`` the whole source is one series.
     """
     as_of_col = as_of if not isinstance(as_of, str) else F.lit(as_of).cast("timestamp_ntz")
@@ -202,7 +208,7 @@ def source_freshness(raw: DataFrame, as_of, keys: Sequence[str] = ("meter_id",))
         age.cast("bigint").alias("age_seconds"),
     ).withColumn(
         "status",
-        F.when(F.col("age_seconds") > 172800, "error").when(F.col("age_seconds") > 86400, "warn").otherwise("pass"),
+        F.when(F.col("age_seconds") > 3600 * error_after_hours, "error").when(F.col("age_seconds") > 3600 * warn_after_hours, "warn").otherwise("pass"),
     )
 
 

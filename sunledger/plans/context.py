@@ -5,14 +5,14 @@ rows and the partial states that several products share. Everything is lazy: a j
 only pays for what it touches, and products built from the same ``Inputs`` reuse
 the same DataFrames, so Spark can reuse identical shuffle stages within one plan.
 
-Products that need hourly and daily state together (peaks, balance, dimensions,
-profiles) derive the daily state with its peaks from the hourly partials, so one scan
+Products that need hourly and daily state together (peaks, balance) derive the daily state with its peaks from the hourly partials, so one scan
 of the readings serves them; a product of a single grain aggregates the staged rows
 directly at that grain, which is one map-side-combined shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from .. import sources
 from ..functions import exact
-from ..operators import balance, calendars, profiles, rollups, staging
+from ..operators import balance, profiles, rollups, staging
 
 
 class Inputs:
-    """The tables of one folder (``<name>.parquet`` each) and the state derived from them."""
+    """The tables of one folder (``<name>.parquet`` each) and the state derived from them.
+
+    ``locations`` names tables that are kept elsewhere: table name -> path or catalog name.
+    """
 
     def __init__(
         self,
@@ -33,15 +36,17 @@ class Inputs:
         rate_category: str = "industrial",
         provider: str = "gridmain",
         validate_lookups: bool = True,
+        locations: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.tables_dir = tables_dir
         self.rate_category = rate_category
         self.provider = provider
         self.validate_lookups = validate_lookups
+        self.locations = dict(locations or {})
 
     def location(self, name: str) -> str:
-        return sources.table_location(self.tables_dir, name)
+        return self.locations.get(name) or sources.table_location(self.tables_dir, name)
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -87,21 +92,11 @@ class Inputs:
         """Daily partial state with the day's peaks, from the hourly partials."""
         return profiles.daily_with_peaks(self.hourly)
 
-    # Dimensions -----------------------------------------------------------------
-
-    @cached_property
-    def dates(self) -> DataFrame:
-        return calendars.date_dimension(self.daily_peaks)
-
-    @cached_property
-    def hours(self) -> DataFrame:
-        return calendars.time_of_day_dimension(self.hourly)
-
     # Balance and pricing --------------------------------------------------------
 
     @cached_property
     def balance_state(self) -> DataFrame:
-        return balance.balance_state(self.daily_peaks, self.dates)
+        return balance.balance_state(self.daily_peaks)
 
     @cached_property
     def priced_days(self) -> DataFrame:

@@ -22,9 +22,13 @@ from .context import Inputs
 FACT_KEY = ["meter_id", "recorded_date", "recorded_time"]
 
 
-def store(spark: SparkSession, df: DataFrame, product: str, partition_by=()) -> DataFrame:
-    """Write ``df`` as table ``product`` in a fresh run folder and return the stored copy."""
-    return sources.publish_table(df, f"{new_run_dir(spark, product)}/{product}", product, partition_by)
+def store(spark: SparkSession, df: DataFrame, product: str, location: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``product`` and return the stored copy.
+
+    A given ``location`` (folder or catalog table) has its contents replaced; without one
+    the table goes to a fresh run folder.
+    """
+    return sources.publish_table(df, location or f"{new_run_dir(spark, product)}/{product}", product)
 
 
 # Staging and the fact -------------------------------------------------------------
@@ -35,17 +39,17 @@ def stage_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sources.publish_view(Inputs(spark, tables_dir).staged, "stage_readings")
 
 
-def readings_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+def readings_fact(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """The staged rows stored as the fact table, then checked for nulls and repeated keys.
 
     The check results are stored beside the fact as ``readings_fact_checks``; repeated
-    keys are reported, never removed.
+    keys are reported, never removed. A given ``location`` has its contents replaced.
     """
-    run = new_run_dir(spark, "readings_fact")
-    fact = sources.publish_table(Inputs(spark, tables_dir).staged, f"{run}/readings_fact", "readings_fact")
+    location = location or f"{new_run_dir(spark, 'readings_fact')}/readings_fact"
+    fact = store(spark, Inputs(spark, tables_dir).staged, "readings_fact", location)
     checks = quality.check_not_null(fact, "readings_fact", [c for c in staging.STAGED_COLUMNS if c not in ("area_code", "ingested_at")])
     checks = checks.unionByName(quality.check_unique_key(fact, "readings_fact", FACT_KEY))
-    sources.publish_table(checks, f"{run}/readings_fact_checks", "readings_fact_checks")
+    store(spark, checks, "readings_fact_checks", f"{location}_checks")
     return fact
 
 
@@ -67,9 +71,9 @@ def rollup_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollups.finish(Inputs(spark, tables_dir).hourly, "hour")
 
 
-def rollup_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per meter and day, stored as the daily table."""
-    return store(spark, rollups.finish(Inputs(spark, tables_dir).daily, "day"), "rollup_daily")
+def rollup_daily(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Per meter and day, stored as the daily table; a given ``location`` has its contents replaced."""
+    return store(spark, rollups.finish(Inputs(spark, tables_dir).daily, "day"), "rollup_daily", location)
 
 
 def rollup_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,9 +103,7 @@ def time_of_day_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly means tagged with season, weekend, day part and peak flag, as a view."""
-    i = Inputs(spark, tables_dir)
-    dates = calendars.date_dimension(i.hourly)
-    return sources.publish_view(profiles.daily_profile(i.hourly, dates, i.hours), "daily_profile")
+    return sources.publish_view(profiles.daily_profile(Inputs(spark, tables_dir).hourly), "daily_profile")
 
 
 def peak_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,9 +228,7 @@ def meter_coverage_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonal_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typical day per meter by season, weekend flag and hour."""
-    i = Inputs(spark, tables_dir)
-    dates = calendars.date_dimension(i.hourly)
-    return profiles.seasonal_hour_profile(profiles.daily_profile(i.hourly, dates, i.hours))
+    return profiles.seasonal_hour_profile(profiles.daily_profile(Inputs(spark, tables_dir).hourly))
 
 
 def hourly_profile_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,8 +65,17 @@ class Build:
     lookups: dict[str, DataFrame] = field(default_factory=dict)
 
 
+def within(out: str, name: str) -> str:
+    """Location of table ``name`` in a folder or, for a name without ``/``, in a catalog database."""
+    return f"{out}/{name}" if "/" in out else f"{out}.{name}"
+
+
 def build_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> Build:
-    """Rebuild every product in dependency order below ``out_dir`` (a fresh run folder by default)."""
+    """Rebuild every product in dependency order in ``out_dir``.
+
+    That is a folder or the name of a catalog database; by default a fresh run folder.
+    ``params`` go to ``Inputs``.
+    """
     out = out_dir or new_run_dir(spark, "full_refresh")
     i = Inputs(spark, tables_dir, **params)
     b = Build(out)
@@ -74,20 +83,20 @@ def build_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     def table(name: str, df: DataFrame, year_of: str | None = None) -> DataFrame:
         """Store a product; large ones are partitioned by the year of column ``year_of``."""
         if year_of is None:
-            b.products[name] = sources.publish_table(df, f"{out}/{name}", name)
+            b.products[name] = sources.publish_table(df, within(out, name), name)
         else:
-            stored = sources.publish_table(df.withColumn("year", F.year(year_of)), f"{out}/{name}", partition_by=("year",))
+            stored = sources.publish_table(df.withColumn("year", F.year(year_of)), within(out, name), partition_by=("year",))
             b.products[name] = sources.publish_view(stored.drop("year"), name)
         return b.products[name]
 
     def state(name: str, df: DataFrame, year_of: str | None = None) -> DataFrame:
         if year_of is None:
-            return sources.publish_table(df, f"{out}/_state/{name}")
-        stored = sources.publish_table(df.withColumn("year", F.year(year_of)), f"{out}/_state/{name}", partition_by=("year",))
+            return sources.publish_table(df, within(out, f"state_{name}"))
+        stored = sources.publish_table(df.withColumn("year", F.year(year_of)), within(out, f"state_{name}"), partition_by=("year",))
         return stored.drop("year")
 
-    b.lookups["load_electricity_rates"] = sources.publish_table(i.rates, f"{out}/electricity_rates", "electricity_rates")
-    b.lookups["load_emission_factors"] = sources.publish_table(i.factors, f"{out}/emission_factors", "emission_factors")
+    b.lookups["load_electricity_rates"] = sources.publish_table(i.rates, within(out, "electricity_rates"), "electricity_rates")
+    b.lookups["load_emission_factors"] = sources.publish_table(i.factors, within(out, "emission_factors"), "emission_factors")
 
     b.products["stage_readings"] = sources.publish_view(i.staged, "stage_readings")
     fact = table("readings_fact", i.staged, year_of="recorded_date")
@@ -136,14 +145,14 @@ def declared_checks(b: Build) -> DataFrame:
     return out
 
 
-def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> DataFrame:
     """Rebuild, publish and check every product; one row per product with its row count.
 
     The lookups are loaded and checked first (a broken lookup fails the refresh); the
     declared checks run after the build and are stored as ``mart_quality_checks``.
     """
-    b = build_all(spark, tables_dir, out_dir)
-    sources.publish_table(declared_checks(b), f"{b.location}/mart_quality_checks", "mart_quality_checks")
+    b = build_all(spark, tables_dir, out_dir, **params)
+    sources.publish_table(declared_checks(b), within(b.location, "mart_quality_checks"), "mart_quality_checks")
     # The staged view holds exactly the rows stored as the fact; count the stored copy.
     counted = {name: b.products["readings_fact" if name == "stage_readings" else name] for name in PRODUCT_KEYS}
     counts = [(name, df.count()) for name, df in counted.items()]

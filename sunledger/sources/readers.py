@@ -1,7 +1,7 @@
 """Readers for the input tables.
 
-Each reader takes a location (a Parquet file or folder, or a catalog table name) and
-applies the declared schema. The lookups are validated on load: a null or a repeated
+Each reader takes a location (a Parquet file or folder, a CSV file with a header, or a
+catalog table name) and applies the declared schema. The lookups are validated on load: a null or a repeated
 key fails the load, so nothing downstream sees a broken tariff or emission factor.
 """
 
@@ -23,6 +23,8 @@ def table_location(tables_dir: str, name: str) -> str:
 
 
 def _read(spark: SparkSession, location: str, schema) -> DataFrame:
+    if location.lower().endswith(".csv"):
+        return spark.read.schema(schema).csv(location, header=True, enforceSchema=False, mode="FAILFAST")
     if "/" not in location:
         return spark.table(location)
     return spark.read.schema(schema).parquet(location)

@@ -27,11 +27,13 @@ def builders(i: Inputs):
         "rollup_daily": lambda: rollups.finish(i.daily, "day"),
         "rollup_weekly": lambda: rollups.rollup(i.staged, "week"),
         "peak_periods": lambda: profiles.peak_periods(i.hourly),
-        "daily_profile": lambda: profiles.daily_profile(i.hourly, i.dates, i.hours),
+        "daily_profile": lambda: profiles.daily_profile(i.hourly),
         "balance": lambda: balance.demand_supply_balance(i.balance_state),
         "kpi": lambda: balance.demand_supply_kpi(i.balance_state, i.prices),
         "effective_kpi": lambda: balance.effective_dated_kpi(i.balance_state, i.rates, i.factors),
         "executive_summary": lambda: reports.executive_summary(i.priced_daily),
+        "seasonal_profile": lambda: profiles.seasonal_hour_profile(profiles.daily_profile(i.hourly)),
+        "ramps": lambda: intervals.ramp_rates_daily(intervals.latest_readings(i.staged)),
         "ytd": lambda: reports.ytd_vs_previous_year(i.daily),
         "area_monthly": lambda: areas.area_monthly_report(i.staged, i.rates, i.factors),
         "share_at_peak": lambda: areas.meter_share_at_system_peak(i.half_hourly),
@@ -67,3 +69,8 @@ def test_running_totals_use_one_window(inputs):
     plan = plan_of(rollups.finish(inputs.daily, "day"))
     assert plan.count("Window [") == 1
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize("name", ["daily_profile", "seasonal_profile", "balance", "ramps", "surplus", "ytd"])
+def test_readings_are_scanned_once(inputs, name):
+    assert plan_of(builders(inputs)[name]()).count("FileScan parquet") == 1
