@@ -18,6 +18,9 @@ import numpy as np
 BLOCK = 8
 #: Symbols in a group; symbol s belongs to group s // GROUP.
 GROUP = 64
+#: Places whose symbols are weighed at once. Matrix products stay so small that the numeric
+#: library computes each in one thread; its waiting threads cost more than they gain.
+RUN = 128
 #: The last eight places of a window ask; a place sees itself and those before it.
 HIDDEN = np.where(np.arange(2 * BLOCK) > BLOCK + np.arange(BLOCK)[:, None], np.float32(-1e9), np.float32(0))
 
@@ -37,27 +40,42 @@ class Attention(NamedTuple):
     member_bias: np.ndarray
 
 
-def windows(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows of known symbols, the symbols to predict (-1: none), and their sequence."""
-    blocks = np.array([-(-len(s) // BLOCK) for s in sequences])
-    # One empty block goes before every sequence.
-    starts = np.cumsum(blocks + 1) - blocks - 1
-    known = np.zeros((int(blocks.sum()) + len(blocks)) * BLOCK, dtype=np.int64)
-    wanted = np.full(len(known), -1)
-    for at, s in zip((starts + 1) * BLOCK, sequences):
-        known[at + 1 : at + len(s)] = s[:-1]
-        wanted[at : at + len(s)] = s
-    known, wanted = known.reshape(-1, BLOCK), wanted.reshape(-1, BLOCK)
-    scored = np.delete(np.arange(len(known)), starts)
-    return np.hstack([known[scored - 1], known[scored]]), wanted[scored], np.repeat(np.arange(len(blocks)), blocks)
+def blocks(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks of known symbols, the symbols to predict (-1: none), and their sequence.
+
+    An empty block goes before every sequence, so the block before one is never another's.
+    """
+    lengths = np.array([len(s) for s in sequences], dtype=np.int64)
+    sizes = 1 - -lengths // BLOCK
+    starts = (np.cumsum(sizes) - sizes) * BLOCK
+    wanted = np.full(int(sizes.sum()) * BLOCK, -1)
+    wanted[np.arange(lengths.sum()) + np.repeat(starts + BLOCK - np.cumsum(lengths) + lengths, lengths)] = np.concatenate([*sequences, np.zeros(0, dtype=np.int64)])
+    known = np.zeros_like(wanted)
+    known[1:] = np.maximum(wanted[:-1], 0)
+    known[starts] = 0
+    return known.reshape(-1, BLOCK), wanted.reshape(-1, BLOCK), np.repeat(np.arange(len(sizes)), sizes)
 
 
 def _by_group(goal: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group of the symbols to predict, with the places where one of it is next."""
-    order = np.argsort(goal // GROUP, kind="stable")
-    order = order[np.searchsorted(goal[order] // GROUP, 0) :]
-    found, starts = np.unique(goal[order] // GROUP, return_index=True)
-    yield from zip(found.tolist(), np.split(order, starts[1:]))
+    """Runs of places where a symbol of the same group is next, with that group."""
+    group = np.where(goal < 0, -1, goal // GROUP).astype(np.int16)
+    order = np.argsort(group, kind="stable")
+    group = group[order]
+    first = int(np.searchsorted(group, 0))
+    ends = [*(first + np.flatnonzero(np.diff(group[first:])) + 1).tolist(), len(group)]
+    for end in ends:
+        for at in range(first, end, RUN):
+            yield int(group[at]), order[at : min(at + RUN, end)]
+        first = end
+
+
+def _sum_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the ``values`` that belong to each of ``size`` rows."""
+    order = np.argsort(rows, kind="stable")
+    found, starts = np.unique(rows[order], return_index=True)
+    total = np.zeros((size, values.shape[1]), dtype=values.dtype)
+    total[found] = np.add.reduceat(values[order], starts, axis=0)
+    return total
 
 
 def fit(sequences: list[np.ndarray], size: int, width: int = 24, steps: int = 700, batch: int = 512, rate: float = 0.01) -> Attention:
@@ -66,17 +84,19 @@ def fit(sequences: list[np.ndarray], size: int, width: int = 24, steps: int = 70
     shapes = [(size, width), (2 * BLOCK, width), *[(width, width)] * 4]
     n_groups = -(-size // GROUP)
     shapes += [(width, n_groups), (n_groups,), (n_groups, width, GROUP), (n_groups, GROUP)]
-    w = [rng.normal(0, 0.2, shape) for shape in shapes]
-    known, wanted, _ = windows(sequences)
+    w = [rng.normal(0, 0.2, shape).astype(np.float32) for shape in shapes]
+    known, wanted, _ = blocks(sequences)
+    scored = np.flatnonzero(wanted[:, 0] >= 0)
     mean, square = [np.zeros_like(x) for x in w], [np.zeros_like(x) for x in w]
-    for step in range(1, steps + 1 if len(known) else 1):
-        rows = rng.integers(0, len(known), batch)
-        ids, goal = known[rows], wanted[rows]
+    scale = np.float32(1 / np.sqrt(width))
+    for step in range(1, steps + 1 if len(scored) else 1):
+        rows = scored[rng.integers(0, len(scored), batch)]
+        ids, goal = np.hstack([known[rows - 1], known[rows]]), wanted[rows]
         symbols, places, query, key, value, join, groups, group_bias, members, member_bias = w
         x = symbols[ids] + places
         own = x[:, BLOCK:]
         q, k, v = own @ query, x @ key, x @ value
-        a = np.exp(q @ k.transpose(0, 2, 1) / np.sqrt(width) + HIDDEN)
+        a = np.exp(q @ k.transpose(0, 2, 1) * scale + HIDDEN)
         a /= a.sum(axis=2, keepdims=True)
         seen = a @ v
         h = own + seen @ join
@@ -96,53 +116,58 @@ def fit(sequences: list[np.ndarray], size: int, width: int = 24, steps: int = 70
             e[np.arange(len(at)), goal[at] % GROUP] -= 1
             e /= len(real)
             dflat[at] += e @ members[g].T
-            dmembers[g], dmember_bias[g] = flat[at].T @ e, e.sum(axis=0)
+            dmembers[g] += flat[at].T @ e
+            dmember_bias[g] += e.sum(axis=0)
         dh = dflat.reshape(h.shape)
         dseen = dh @ join.T
         da = dseen @ v.transpose(0, 2, 1)
-        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) / np.sqrt(width)
+        ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * scale
         dq, dk, dv = ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dseen
         dx = dk @ key.T + dv @ value.T
         dx[:, BLOCK:] += dq @ query.T + dh
-        dsymbols = np.zeros_like(symbols)
-        np.add.at(dsymbols, ids, dx)
-        products = [np.tensordot(y, dy, axes=((0, 1), (0, 1))) for y, dy in ((own, dq), (x, dk), (x, dv), (seen, dh))]
+        dsymbols = _sum_rows(ids.ravel(), dx.reshape(-1, width), size)
+        products = [(y.transpose(0, 2, 1) @ dy).sum(axis=0) for y, dy in ((own, dq), (x, dk), (x, dv), (seen, dh))]
         grads = [dsymbols, dx.sum(axis=0), *products, flat[real].T @ d, d.sum(axis=0), dmembers, dmember_bias]
         for i, g in enumerate(grads):
             mean[i] = 0.9 * mean[i] + 0.1 * g
             square[i] = 0.99 * square[i] + 0.01 * g * g
             w[i] = w[i] - rate * min(1.0, 2 - 2 * step / steps) * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-8)
-    return Attention(*(x.astype(np.float32) for x in w))
+    return Attention(*w)
 
 
 class Scorer:
-    """Log-probabilities of sequences; projections of every symbol and place are looked up."""
+    """Log-probabilities of sequences; projections of every symbol are looked up."""
 
     def __init__(self, model: Attention) -> None:
-        x = model.symbols[:, None] + model.places[None]
-        self.width = x.shape[2]
-        self.own = x[:, BLOCK:].reshape(-1, self.width)
-        self.query = self.own @ model.query / np.float32(np.sqrt(self.width))
-        self.key = (x @ model.key).reshape(-1, self.width)
-        self.value = (x @ (model.value @ model.join)).reshape(-1, self.width)
+        scale = np.float32(1 / np.sqrt(model.symbols.shape[1]))
+        query, value = model.query * scale, model.value @ model.join
+        self.symbols = np.hstack([model.symbols, model.symbols @ query, model.symbols @ model.key, model.symbols @ value])
+        self.own, self.query = model.places[BLOCK:], model.places[BLOCK:] @ query
+        self.key, self.value = np.ascontiguousarray((model.places @ model.key).T), model.places @ value
         self.model = model
 
     def log10(self, sequences: list[np.ndarray]) -> np.ndarray:
         """Sum of the log10 probabilities of each sequence's symbols."""
-        known, wanted, sequence = windows(sequences)
+        known, wanted, sequence = blocks(sequences)
+        width = self.own.shape[1]
         total = np.zeros(len(sequences))
-        places, own_places = np.arange(2 * BLOCK), np.arange(BLOCK)
-        for at in range(0, len(known), 1024):
-            ids, goal = known[at : at + 1024], wanted[at : at + 1024]
-            all_at, own_at = ids * (2 * BLOCK) + places, ids[:, BLOCK:] * BLOCK + own_places
-            a = np.exp(self.query[own_at] @ self.key[all_at].transpose(0, 2, 1) + HIDDEN)
-            h = self.own[own_at] + (a @ self.value[all_at]) / a.sum(axis=2, keepdims=True)
-            h, goal = h.reshape(-1, self.width), goal.ravel()
-            scores = h @ self.model.groups + self.model.group_bias
+        for at in range(1, len(known), 512):
+            goal = wanted[at : at + 512]
+            rows = np.take(self.symbols, known[at - 1 : at + 512].ravel(), axis=0)
+            own, query = (rows[BLOCK:, i * width : (i + 1) * width].reshape(-1, BLOCK, width) for i in (0, 1))
+            # Each block with the one before it, without copying either.
+            both = np.lib.stride_tricks.sliding_window_view(rows, 2 * BLOCK, axis=0)[::BLOCK]
+            key, value = both[:, 2 * width : 3 * width], both[:, 3 * width :].transpose(0, 2, 1)
+            query = query + self.query
+            a = np.exp(query @ key + query @ self.key + HIDDEN)
+            h = own + self.own + (a @ value + a @ self.value) / a.sum(axis=2, keepdims=True)
+            scores = (h @ self.model.groups + self.model.group_bias).reshape(goal.size, -1)
+            h, goal = h.reshape(-1, width), goal.ravel()
             found = scores[np.arange(len(goal)), np.maximum(goal, 0) // GROUP] - np.log(np.exp(scores).sum(axis=1))
-            for g, places_of in _by_group(goal):
-                scores = h[places_of] @ self.model.members[g] + self.model.member_bias[g]
-                found[places_of] += scores[np.arange(len(places_of)), goal[places_of] % GROUP] - np.log(np.exp(scores).sum(axis=1))
+            for g, places in _by_group(goal):
+                scores = np.take(h, places, axis=0) @ self.model.members[g] + self.model.member_bias[g]
+                found[places] += scores[np.arange(len(places)), goal[places] % GROUP] - np.log(np.exp(scores).sum(axis=1))
             found[goal < 0] = 0
-            np.add.at(total, sequence[at : at + 1024], found.reshape(-1, BLOCK).sum(axis=1, dtype=np.float64))
+            sums = found.reshape(-1, BLOCK).sum(axis=1, dtype=np.float64)
+            np.add.at(total, sequence[at : at + 512], sums)
         return total / np.log(10)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -27,9 +27,17 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = 1024
 #: Most frequent words whose counts every task holds; the counts of others are joined.
 FREQUENT = 200_000
-#: Words whose ids a task remembers, and ids scored at once.
+#: Words whose ids a task remembers, and words scored at once.
 REMEMBERED = 400_000
-BATCH_IDS = 200_000
+BATCH_WORDS = 80_000
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
 
 
 class Subwords:
@@ -39,15 +47,29 @@ class Subwords:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks_file.splitlines())}
         self.size = len(ranks)
         self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.seen: dict[bytes, list[int]] = {}
-
-    def of(self, word: bytes) -> list[int]:
-        found = self.seen.get(word)
-        if found is None:
-            if len(self.seen) >= REMEMBERED:
-                self.seen.clear()
-            self.seen[word] = found = self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace"))
-        return found
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers = _Numbers()
+        self.ids, self.starts = np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64)
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of the words numbered last."""
+        new = [self.encoding.encode_ordinary(" " + word.decode("utf-8", "replace")) for word in words]
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), dtype=np.int64)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in new], dtype=np.int64)])
+
+    def of(self, texts: list[list[bytes]]) -> list[np.ndarray]:
+        """Ids of each text, given as its words."""
+        if len(self.numbers) >= REMEMBERED:
+            self._forget()
+        before = len(self.numbers)
+        number = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(texts)), dtype=np.int64)
+        self._learn(list(islice(self.numbers, before, None)))
+        sizes = self.starts[number + 1] - self.starts[number]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[number] - ends[:-1], sizes)]
+        return np.split(ids, ends[np.cumsum([len(words) for words in texts], dtype=np.int64)][:-1]) if texts else []
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -98,7 +120,7 @@ def score_language(docs: DataFrame, train: Column, ranks_file: str, max_sample:
     subwords = Subwords(ranks)
     chosen = training.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample)
     texts = training.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toPandas()["text"]
-    sample = [np.fromiter(chain.from_iterable(map(subwords.of, words_of(text))), dtype=np.int64) for text in texts]
+    sample = subwords.of([words_of(text) for text in texts])
     symbol, share = symbol_table(np.concatenate([*sample, np.zeros(0, dtype=np.int64)]), subwords.size)
     model = attention.fit([np.append(symbol[ids], 0) for ids in sample], SYMBOLS)
     shared = spark.sparkContext.broadcast((ranks, known, symbol, share, model))
@@ -110,20 +132,19 @@ def score_language(docs: DataFrame, train: Column, ranks_file: str, max_sample:
         for batch in batches:
             at = 0
             while at < len(batch):
-                start, size, rows, sequences, shares = at, 0, [], [], []
-                while at < len(batch) and size < BATCH_IDS:
+                start, size, rows, texts = at, 0, [], []
+                while at < len(batch) and size < BATCH_WORDS:
                     words = words_of(batch["text"].iat[at])
                     found = [known.get(word, -1.0) for word in words]
                     rare = [word.decode("utf-8", "surrogatepass") for word, score in zip(words, found) if score < 0]
                     rows.append((len(words) + 1, len(words) - len(rare) + (ends > 0), sum(found) + len(rare) + end_score, rare))
-                    ids = np.fromiter(chain.from_iterable(map(subwords.of, words)), dtype=np.int64)
-                    sequences.append(np.append(symbol[ids], 0))
-                    shares.append(share[ids].sum())
-                    size += len(ids)
+                    texts.append(words)
+                    size += len(words) + 1
                     at += 1
+                ids = subwords.of(texts)
                 out = pd.DataFrame(rows, columns=["n_tokens", "n_frequent", "frequent_score", "rare"])
                 out.insert(0, "doc_id", batch["doc_id"].iloc[start:at].array)
-                out["score"] = scorer.log10(sequences) + shares
+                out["score"] = scorer.log10([np.append(symbol[own], 0) for own in ids]) + [share[own].sum() for own in ids]
                 yield out
 
     schema = "doc_id long, n_tokens long, n_frequent long, frequent_score double, rare array<string>, score double"
