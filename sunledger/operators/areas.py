@@ -41,6 +41,24 @@ def area_load_30min(staged: DataFrame) -> DataFrame:
     )
 
 
+def area_hourly_load_factor(load: DataFrame) -> DataFrame:
+    """Per area and day: mean over peak of the half-hourly load that ``area_load_30min`` gives.
+
+    Half hours without readings are left out of the mean. Totals that agree to six decimals
+    tie, since means with equal sums differ in their last bits; the earliest half hour wins.
+    """
+    start, total = F.col("period_start_at"), F.col("total_demand_mw")
+    minute = F.hour(start) * 60 + F.minute(start)
+    days = load.groupBy("area_code", F.to_date(start).alias("recorded_date")).agg(
+        F.count(F.lit(1)).alias("half_hours"),
+        # A mean never exceeds its maximum, except by rounding.
+        F.least(exact.stable_mean(total), F.max(total)).alias("avg_demand_mw"),
+        F.max(total).alias("peak_demand_mw"),
+        F.max_by(start, F.struct(F.round(total, 6), -minute)).alias("peak_period_start_at"),
+    )
+    return days.withColumn("load_factor", F.when(F.col("peak_demand_mw") > 0, F.col("avg_demand_mw") / F.col("peak_demand_mw")))
+
+
 def area_day_meter(staged: DataFrame) -> DataFrame:
     """Per area, day and meter: row count and integer sums."""
     return staged.groupBy("area_code", F.to_date("recorded_date").alias("day"), "meter_id").agg(

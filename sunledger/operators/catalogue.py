@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import datetime
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -81,3 +82,36 @@ def solar_capacity_factor_monthly(staged: DataFrame, meters: DataFrame) -> DataF
         exact.energy(F.col("n")).alias("covered_hours"),
         ((F.col("sum_s") * 100).cast("double") / (F.col("solar_capacity") * F.col("n")).cast("double")).alias("capacity_factor_pct"),
     )
+
+
+def contract_spans(contracts: DataFrame) -> DataFrame:
+    """Per meter with contracts: spans of days, from the first ever to the last, with their category.
+
+    ``starts_on`` is null for the span before the first contract, which has no category;
+    ``next_on`` is the day after the span, null for the last one. Of several contracts that
+    start on the same day, the alphabetically last category counts.
+    """
+    starts = contracts.where("effective_from is not null").groupBy("meter_id", F.col("effective_from").alias("starts_on")).agg(
+        F.max(normalise_category(F.col("tariff_category"))).alias("tariff_category")
+    )
+    following = F.lead("starts_on").over(Window.partitionBy("meter_id").orderBy("starts_on"))
+    before = starts.groupBy("meter_id").agg(F.min("starts_on").alias("next_on"))
+    return starts.withColumn("next_on", following).unionByName(before, allowMissingColumns=True)
+
+
+def meter_tariff_history(meters: DataFrame, contracts: DataFrame, last_day: datetime.date) -> DataFrame:
+    """Per catalogue row and day of service, up to ``last_day``: the contract's tariff category.
+
+    The category is null before a meter's first contract. Spans of contracts are joined by
+    meter and only then turned into days, so days are never compared with contracts.
+    """
+    served = meters.where("commissioned_on is not null").select(
+        "meter_id", "commissioned_on", F.least("decommissioned_on", F.lit(last_day)).alias("served_until")
+    )
+    spans = served.join(contract_spans(contracts), "meter_id", "left").select(
+        "meter_id",
+        "tariff_category",
+        F.greatest("commissioned_on", "starts_on").alias("first"),
+        F.least("served_until", F.date_sub("next_on", 1)).alias("last"),
+    )
+    return spans.where("first <= last").select("meter_id", F.explode(F.sequence("first", "last")).alias("day"), "tariff_category")

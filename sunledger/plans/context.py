@@ -56,6 +56,10 @@ class Inputs:
     def meters(self) -> DataFrame:
         return sources.read_meters(self.spark, self.location("meters"))
 
+    @cached_property
+    def contracts(self) -> DataFrame:
+        return sources.read_meter_contracts(self.spark, self.location("meter_contracts"))
+
     @cached_property
     def rates(self) -> DataFrame:
         return sources.load_electricity_rates(self.spark, self.location("electricity_rates"), self.validate_lookups)

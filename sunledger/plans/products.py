@@ -9,6 +9,8 @@ jobs that publish a view register it by its product name.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,6 +184,11 @@ def area_load_30min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.area_load_30min(Inputs(spark, tables_dir).staged)
 
 
+def area_hourly_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supply area and day: mean over peak combined demand, to size feeders."""
+    return areas.area_hourly_load_factor(areas.area_load_30min(Inputs(spark, tables_dir).staged))
+
+
 def area_daily_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per supply area and day: energy, coverage, gap and reporting meters."""
     return areas.area_daily_balance(Inputs(spark, tables_dir).staged)
@@ -304,6 +311,12 @@ def clean_meter_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Slot-level products ---------------------------------------------------------------
 
 
+def meter_tariff_history(spark: SparkSession, tables_dir: str, last_day: datetime.date = datetime.date(2026, 6, 30)) -> DataFrame:
+    """Per meter and day of service: the tariff category of the contract in force."""
+    i = Inputs(spark, tables_dir)
+    return catalogue.meter_tariff_history(i.meters, i.contracts, last_day)
+
+
 def gap_filled_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete 288-slot days per meter with interpolated missing slots."""
     return intervals.gap_filled_readings(intervals.latest_readings(Inputs(spark, tables_dir).staged))

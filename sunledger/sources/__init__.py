@@ -4,6 +4,7 @@ from .readers import (
     LookupValidationError,
     load_electricity_rates,
     load_emission_factors,
+    read_meter_contracts,
     read_meters,
     scan_readings,
     table_location,
@@ -20,6 +21,7 @@ __all__ = [
     "overwrite_partitions",
     "publish_table",
     "publish_view",
+    "read_meter_contracts",
     "read_meters",
     "scan_readings",
     "table_location",

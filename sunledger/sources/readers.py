@@ -40,6 +40,11 @@ def read_meters(spark: SparkSession, location: str) -> DataFrame:
     return _read(spark, location, schemas.METERS)
 
 
+def read_meter_contracts(spark: SparkSession, location: str) -> DataFrame:
+    """Supply contracts of each meter over time, as delivered."""
+    return _read(spark, location, schemas.METER_CONTRACTS)
+
+
 def validate_lookup(df: DataFrame, key: list[str], name: str) -> DataFrame:
     """Fail unless every column is non-null and ``key`` is unique; return ``df`` unchanged.
 

@@ -44,6 +44,15 @@ METERS = StructType(
     ]
 )
 
+METER_CONTRACTS = StructType(
+    [
+        StructField("meter_id", LongType()),
+        StructField("effective_from", DateType()),
+        StructField("tariff_category", StringType()),
+        StructField("provider", StringType()),
+    ]
+)
+
 ELECTRICITY_RATES = StructType(
     [
         StructField("fiscal_year", IntegerType()),

@@ -68,8 +68,9 @@ def duck_rows(tables_dir: str, sql: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("power_readings", "meters", "electricity_rates", "emission_factors"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    for name in ("power_readings", "meters", "meter_contracts", "electricity_rates", "emission_factors"):
+        if os.path.exists(f"{tables_dir}/{name}.parquet"):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, [dict(zip(cols, r)) for r in cur.fetchall()]
