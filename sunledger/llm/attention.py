@@ -78,21 +78,28 @@ def _sum_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-def fit(sequences: list[np.ndarray], size: int, width: int = 24, steps: int = 700, batch: int = 512, rate: float = 0.01) -> Attention:
-    """Minimise the cross-entropy of the next symbol with Adam, over random windows."""
+def untrained(size: int, width: int = 24) -> Attention:
+    """Small random weights for ``size`` symbols, the same at every call."""
     rng = np.random.default_rng(7)
     shapes = [(size, width), (2 * BLOCK, width), *[(width, width)] * 4]
     n_groups = -(-size // GROUP)
     shapes += [(width, n_groups), (n_groups,), (n_groups, width, GROUP), (n_groups, GROUP)]
-    w = [rng.normal(0, 0.2, shape).astype(np.float32) for shape in shapes]
-    known, wanted, _ = blocks(sequences)
-    scored = np.flatnonzero(wanted[:, 0] >= 0)
-    mean, square = [np.zeros_like(x) for x in w], [np.zeros_like(x) for x in w]
-    scale = np.float32(1 / np.sqrt(width))
-    for step in range(1, steps + 1 if len(scored) else 1):
-        rows = scored[rng.integers(0, len(scored), batch)]
-        ids, goal = np.hstack([known[rows - 1], known[rows]]), wanted[rows]
-        symbols, places, query, key, value, join, groups, group_bias, members, member_bias = w
+    return Attention(*(rng.normal(0, 0.2, shape).astype(np.float32) for shape in shapes))
+
+
+class Learner:
+    """Minimises the cross-entropy of the next symbol with Adam, step by step."""
+
+    def __init__(self, model: Attention) -> None:
+        self.weights = [x.copy() for x in model]
+        self.mean, self.square = [np.zeros_like(x) for x in model], [np.zeros_like(x) for x in model]
+        self.steps = 0
+
+    def step(self, ids: np.ndarray, goal: np.ndarray, rate: float) -> None:
+        """Learn from windows of two blocks: ``goal`` follows the symbols of the second."""
+        symbols, places, query, key, value, join, groups, group_bias, members, member_bias = self.weights
+        size, width = symbols.shape
+        scale = np.float32(1 / np.sqrt(width))
         x = symbols[ids] + places
         own = x[:, BLOCK:]
         q, k, v = own @ query, x @ key, x @ value
@@ -100,21 +107,20 @@ def fit(sequences: list[np.ndarray], size: int, width: int = 24, steps: int = 70
         a /= a.sum(axis=2, keepdims=True)
         seen = a @ v
         h = own + seen @ join
-        # Gradients, from the loss back to the embeddings.
-        flat = h.reshape(-1, width)
+        # Gradients, from the loss back to the embeddings. Products stay small, as in RUN.
+        flat, real = h.reshape(-1, width), goal >= 0
+        n = max(int(real.sum()), 1)
+        d = np.exp(h @ groups + group_bias)
+        d *= (real / d.sum(axis=2) / n).astype(np.float32)[:, :, None]
+        row, place = np.nonzero(real)
+        d[row, place, goal[row, place] // GROUP] -= np.float32(1 / n)
+        dflat, dmembers, dmember_bias = (d @ groups.T).reshape(-1, width), np.zeros_like(members), np.zeros_like(member_bias)
         goal = goal.ravel()
-        real = np.flatnonzero(goal >= 0)
-        d = np.exp(flat[real] @ groups + group_bias)
-        d /= d.sum(axis=1, keepdims=True)
-        d[np.arange(len(real)), goal[real] // GROUP] -= 1
-        d /= len(real)
-        dflat, dmembers, dmember_bias = np.zeros_like(flat), np.zeros_like(members), np.zeros_like(member_bias)
-        dflat[real] = d @ groups.T
         for g, at in _by_group(goal):
             e = np.exp(flat[at] @ members[g] + member_bias[g])
             e /= e.sum(axis=1, keepdims=True)
             e[np.arange(len(at)), goal[at] % GROUP] -= 1
-            e /= len(real)
+            e /= n
             dflat[at] += e @ members[g].T
             dmembers[g] += flat[at].T @ e
             dmember_bias[g] += e.sum(axis=0)
@@ -126,13 +132,45 @@ def fit(sequences: list[np.ndarray], size: int, width: int = 24, steps: int = 70
         dx = dk @ key.T + dv @ value.T
         dx[:, BLOCK:] += dq @ query.T + dh
         dsymbols = _sum_rows(ids.ravel(), dx.reshape(-1, width), size)
-        products = [(y.transpose(0, 2, 1) @ dy).sum(axis=0) for y, dy in ((own, dq), (x, dk), (x, dv), (seen, dh))]
-        grads = [dsymbols, dx.sum(axis=0), *products, flat[real].T @ d, d.sum(axis=0), dmembers, dmember_bias]
-        for i, g in enumerate(grads):
-            mean[i] = 0.9 * mean[i] + 0.1 * g
-            square[i] = 0.99 * square[i] + 0.01 * g * g
-            w[i] = w[i] - rate * min(1.0, 2 - 2 * step / steps) * (mean[i] / (1 - 0.9**step)) / (np.sqrt(square[i] / (1 - 0.99**step)) + 1e-8)
-    return Attention(*w)
+        products = [(y.transpose(0, 2, 1) @ dy).sum(axis=0) for y, dy in ((own, dq), (x, dk), (x, dv), (seen, dh), (h, d))]
+        grads = [dsymbols, dx.sum(axis=0), *products, d.sum(axis=(0, 1)), dmembers, dmember_bias]
+        self.steps += 1
+        for w, mean, square, g in zip(self.weights, self.mean, self.square, grads):
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            w -= rate * (mean / (1 - 0.9**self.steps)) / (np.sqrt(square / (1 - 0.99**self.steps)) + 1e-8)
+
+    def read(self, sequences: list[np.ndarray], begin: float, end: float, passes: int = 1, batch: int = 512, rate: float = 0.01) -> None:
+        """Learn from every symbol of the sequences, ``passes`` times in random order.
+
+        ``begin`` and ``end`` tell which stretch of the whole training this is, from 0 to 1;
+        steps get smaller in its second half.
+        """
+        known, wanted, _ = blocks(sequences)
+        scored = np.flatnonzero(wanted[:, 0] >= 0)
+        rng = np.random.default_rng(len(scored))
+        pieces = -(-len(scored) // batch)
+        for turn in range(passes if pieces else 0):
+            for k, rows in enumerate(np.array_split(rng.permutation(scored), pieces)):
+                done = begin + (end - begin) * (turn + k / pieces) / passes
+                self.step(np.hstack([known[rows - 1], known[rows]]), wanted[rows], rate * min(1.0, 2 - 2 * done))
+
+
+def average(models: list[Attention], sizes: list[int]) -> Attention:
+    """Mean of each weight, where a model counts by the number of symbols it has read."""
+    return Attention(*(np.average(np.stack(w), axis=0, weights=sizes).astype(np.float32) for w in zip(*models)))
+
+
+def fit(sequences: list[np.ndarray], size: int, width: int = 24, steps: int = 700, batch: int = 512, rate: float = 0.01) -> Attention:
+    """A model learned from random windows of a few sequences."""
+    rng = np.random.default_rng(7)
+    learner = Learner(untrained(size, width))
+    known, wanted, _ = blocks(sequences)
+    scored = np.flatnonzero(wanted[:, 0] >= 0)
+    for step in range(1, steps + 1 if len(scored) else 1):
+        rows = scored[rng.integers(0, len(scored), batch)]
+        learner.step(np.hstack([known[rows - 1], known[rows]]), wanted[rows], rate * min(1.0, 2 - 2 * step / steps))
+    return Attention(*learner.weights)
 
 
 class Scorer:

@@ -3,17 +3,23 @@
 Both rate the same thing: a text's words in lower case and its end. The baseline counts
 words over all training documents. The model reads subword ids: the most frequent ones are
 symbols of their own; the others share one symbol, and the share of each within it.
+
+The model learns from all training documents too, in rounds: tasks start from the same
+weights, each learns from its own documents, and the mean of their weights starts the next.
 """
 
 from __future__ import annotations
 
 import base64
+import math
+import pickle
 from collections.abc import Iterator
 from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +36,14 @@ FREQUENT = 200_000
 #: Words whose ids a task remembers, and words scored at once.
 REMEMBERED = 400_000
 BATCH_WORDS = 80_000
+#: Documents are dealt into this many parts. The first rounds of training read one part each,
+#: so that tasks soon agree; every later round reads as many as all before it.
+PARTS = 32
+ROUNDS = ((0, 1), (1, 2), (2, 4), (4, 8), (8, 16), (16, 32))
+#: Symbols that a task learns from at least, and holds at once. Smaller corpora are read
+#: several times by one task, but not more often than MOST_PASSES.
+TASK_SYMBOLS = 3_000_000
+MOST_PASSES = 700
 
 
 class _Numbers(dict):
@@ -77,9 +91,9 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def symbol_table(ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def symbol_table(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbol of each subword id, and the log10 share of the id within its symbol."""
-    counts = np.bincount(ids, minlength=size)
+    size = len(counts)
     own = np.argsort(-counts, kind="stable")[: SYMBOLS - 2]
     symbol = np.full(size, SYMBOLS - 1)
     symbol[own] = np.arange(1, SYMBOLS - 1)
@@ -95,11 +109,80 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return as_written.groupBy(F.translate("word", UPPER, LOWER).alias("word")).agg(F.sum("count").alias("count"))
 
 
-def score_language(docs: DataFrame, train: Column, ranks_file: str, max_sample: int = 2000) -> DataFrame:
+def subword_counts(words: DataFrame, ranks: Broadcast[str], size: int) -> np.ndarray:
+    """How often each subword id occurs, from how often each word does."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords, total = Subwords(ranks.value), np.zeros(size)
+        for batch in batches:
+            ids = subwords.of([[word.encode("utf-8", "surrogatepass")] for word in batch["word"]])
+            times = np.repeat(batch["count"].to_numpy(), [len(own) for own in ids])
+            total += np.bincount(np.concatenate([*ids, np.zeros(0, dtype=np.int64)]), times, size)
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"id": found, "count": total[found].astype(np.int64)})
+
+    rows = words.mapInPandas(counted, "id int, count long").groupBy("id").agg(F.sum("count").alias("count")).toPandas()
+    counts = np.zeros(size, dtype=np.int64)
+    counts[rows["id"]] = rows["count"]
+    return counts
+
+
+def learn_language(training: DataFrame, ranks: Broadcast[str], symbol: np.ndarray, n_symbols: int) -> attention.Attention:
+    """An attention model learned from all ``training`` texts, ``n_symbols`` symbols in all."""
+    spark = training.sparkSession.sparkContext
+    symbols = spark.broadcast(symbol.astype(np.uint16))
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        subwords = Subwords(ranks.value)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at : at + 500]
+                ids = subwords.of([words_of(text) for text in part["text"]])
+                yield pd.DataFrame({"part": part["part"].array, "symbols": [np.append(symbols.value[own], np.uint16(0)).tobytes() for own in ids]})
+
+    part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(PARTS)).cast("int").alias("part")
+    sequences = stored(training.select("text", part).mapInPandas(encoded, "part int, symbols binary"), "symbols")
+    sequences = sequences.coalesce(max(1, n_symbols // TASK_SYMBOLS))
+    tasks = sequences.rdd.getNumPartitions()
+    small = n_symbols < TASK_SYMBOLS
+    passes = min(MOST_PASSES, -(-TASK_SYMBOLS // max(n_symbols, 1))) if small else 1
+    model = attention.untrained(SYMBOLS)
+    for first, last in ((0, PARTS),) if small else ROUNDS:
+        start = spark.broadcast(model)
+        begin, share = first / PARTS, (last - first) / PARTS
+
+        def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            learner, held, size, seen = attention.Learner(start.value), [], 0, 0
+            done = lambda n: begin + share * min(1.0, n * tasks / (n_symbols * share))
+            for batch in chain(batches, [None]):
+                for row in () if batch is None else batch["symbols"]:
+                    held.append(np.frombuffer(row, dtype=np.uint16))
+                    size += len(held[-1])
+                if size >= TASK_SYMBOLS or batch is None and held:
+                    learner.read(held, done(seen), done(seen + size), passes)
+                    held, size, seen = [], 0, seen + size
+            if seen:
+                yield pd.DataFrame({"task": [TaskContext.get().partitionId()], "size": [seen], "model": [pickle.dumps(learner.weights)]})
+
+        def averaged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            rows = pd.concat([pd.DataFrame(columns=["task", "size", "model"]), *batches]).sort_values("task")
+            if len(rows):
+                mean = attention.average([pickle.loads(x) for x in rows["model"]], rows["size"].tolist())
+                yield pd.DataFrame({"task": [rows["task"].iat[0]], "size": [rows["size"].sum()], "model": [pickle.dumps(list(mean))]})
+
+        schema = "task int, size long, model binary"
+        models = sequences.where(F.col("part").between(first, last - 1)).select("symbols").mapInPandas(learned, schema)
+        # Means of means, so that the driver holds few models however many tasks there are.
+        found = sorted(models.repartition(math.isqrt(tasks) + 1, "task").mapInPandas(averaged, schema).collect())
+        if found:
+            model = attention.average([pickle.loads(row["model"]) for row in found], [row["size"] for row in found])
+    return model
+
+
+def score_language(docs: DataFrame, train: Column, ranks_file: str) -> DataFrame:
     """Log10 probability of every text under the attention model and under word counts.
 
-    ``train`` selects the documents to learn from. Word counts come from all of them; the
-    attention model learns from at most ``max_sample``, chosen by a hash of their id.
+    ``train`` selects the documents to learn from; both learn from all of them.
     ``ranks_file`` is the path of a byte-pair vocabulary in rank format, read on the driver.
 
     One row per input row: ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those
@@ -117,12 +200,10 @@ def score_language(docs: DataFrame, train: Column, ranks_file: str, max_sample:
 
     with open(ranks_file, encoding="ascii") as file:
         ranks = file.read()
-    subwords = Subwords(ranks)
-    chosen = training.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_sample)
-    texts = training.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").toPandas()["text"]
-    sample = subwords.of([words_of(text) for text in texts])
-    symbol, share = symbol_table(np.concatenate([*sample, np.zeros(0, dtype=np.int64)]), subwords.size)
-    model = attention.fit([np.append(symbol[ids], 0) for ids in sample], SYMBOLS)
+    shared_ranks = spark.sparkContext.broadcast(ranks)
+    occurrences = subword_counts(counts, shared_ranks, len(ranks.splitlines()))
+    symbol, share = symbol_table(occurrences)
+    model = learn_language(training, shared_ranks, symbol, int(occurrences.sum()) + ends)
     shared = spark.sparkContext.broadcast((ranks, known, symbol, share, model))
     end_score = float(np.log10(ends + 1))
 

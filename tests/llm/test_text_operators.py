@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sunledger.llm import attention, crf
 from sunledger.llm.language_model import score_language
@@ -183,3 +184,14 @@ def test_word_count_baseline_is_exact(spark, tokenizer_dir):
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(counts[t] > 0 for t in own), total)
         assert row.base_score == pytest.approx(sum(np.log10((counts[t] + 1) / (total + distinct + 1)) for t in own))
         assert row.score < 0
+
+
+def test_language_model_learns_from_every_document(spark, tokenizer_dir):
+    # Made-up texts. Those with the highest hashes of ids are few, and the only ones about the harbour.
+    ids = spark.range(2200).orderBy(F.xxhash64("id"), "id").collect()
+    rows = [(r.id, "the old harbour sleeps" if k >= 2000 else "we went home early") for k, r in enumerate(ids)]
+    rows.append((5000, "the old harbour sleeps"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = score_language(docs, docs["doc_id"] < 5000, os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken")).where("doc_id = 5000").first()
+    # One text in eleven begins so, and all of these go on alike.
+    assert got.score == pytest.approx(np.log10(1 / 11), abs=0.1)
