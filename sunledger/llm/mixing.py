@@ -5,14 +5,17 @@ scheduling, block i of a source with weight w may not run before slot (i - 1) /
 run by slot i / w; of the blocks that may run, the one with the earliest deadline comes
 first. After any number of slots, each source is then less than one block off its target.
 
-The schedule depends on the weights alone and repeats after a fixed number of slots, so
-only one period is worked out; each document finds its slot by its rank within its source.
+Release times and deadlines come from the exact weights and the number of the block in the
+whole corpus, so no error builds up. The driver works out the slot of every block, one
+number for each ``block_docs`` documents; a document finds it by its rank within its source.
 """
 
 from __future__ import annotations
 
 import heapq
-import json
+import math
+from array import array
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,59 +24,42 @@ from pyspark.sql import functions as F
 RANGES_BITS = 12
 
 
-def slots_per_period(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Whole slots of each source in one period: at least one, and ``period`` together."""
-    total = sum(weights.values())
-    exact = {s: max(1.0, w / total * period) for s, w in weights.items()}
-    slots = {s: int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (slots[s] - exact[s], s))
-    for k in range(period - sum(slots.values())):
-        slots[by_rest[k % len(by_rest)]] += 1
-    while sum(slots.values()) > period:
-        largest = max(slots, key=lambda s: (slots[s], s))
-        slots[largest] -= 1
-    return slots
+#: Slots of the schedule in one row of its table, and in one run of written documents.
+ROW_SLOTS = 1000
 
 
-def schedule(slots: dict[str, int], period: int) -> dict[str, list[int]]:
-    """Slot of each block in a period: earliest deadline first among released blocks."""
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, array]:
+    """Slot of each of the ``blocks`` of every source: earliest deadline first among released ones.
+
+    A source goes on taking its slots when it has run out of blocks; they stay empty.
+    """
+    exact = {source: Fraction(weight) for source, weight in weights.items()}
+    scale = math.lcm(*(x.denominator for x in exact.values()))
+    parts = {source: int(x * scale) for source, x in exact.items()}
+    total = sum(parts.values())
     released: list[tuple[int, str, int]] = []
-    waiting = [(0, source, 0) for source in sorted(slots)]
-    heapq.heapify(waiting)
-    plan: dict[str, list[int]] = {source: [] for source in slots}
-    for slot in range(period):
+    waiting = [(0, source, 0) for source in sorted(parts)]
+    plan = {source: array("q") for source in parts}
+    left, slot = sum(blocks.get(source, 0) for source in parts), 0
+    while left:
         while waiting and waiting[0][0] <= slot:
             _, source, i = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(i + 1) * period // slots[source]), source, i))
+            heapq.heappush(released, (-(-(i + 1) * total // parts[source]), source, i))
         _, source, i = heapq.heappop(released)
-        plan[source].append(slot)
-        if i + 1 < slots[source]:
-            heapq.heappush(waiting, ((i + 1) * period // slots[source], source, i + 1))
+        if i < blocks.get(source, 0):
+            plan[source].append(slot)
+            left -= 1
+        heapq.heappush(waiting, ((i + 1) * total // parts[source], source, i + 1))
+        slot += 1
     return plan
 
 
-def damped_weights(docs: DataFrame, source: Column, exponent: float, max_sources: int) -> dict[str, float]:
-    """Weights that grow with the size of a source, but more slowly for exponents below 1.
-
-    The ``max_sources`` largest sources get weights of their own; all others share one,
-    under the name of the empty string.
-    """
-    sizes = docs.groupBy(source.alias("name")).agg(F.count("*").alias("n"))
-    top = sizes.where("name <> ''").orderBy(F.desc("n"), "name").limit(max_sources).collect()
-    total = sizes.agg(F.sum("n")).first()[0] or 0
-    weights = {row["name"]: row["n"] ** exponent for row in top}
-    rest = total - sum(row["n"] for row in top)
-    return weights | ({"": max(rest, 1) ** exponent} if rest or not weights else {})
-
-
 def mix_sources(
     docs: DataFrame,
     weights: dict[str, float] | None = None,
     source: str = "source",
     block_docs: int = 16,
-    period: int = 1000,
     exponent: float = 0.7,
-    max_sources: int = 500,
     shards: int | None = None,
 ) -> DataFrame:
     """All documents in an order that interleaves their sources by target weight.
@@ -88,37 +74,36 @@ def mix_sources(
     that runs out leaves its slots empty, and the others go on in proportion. Rows are
     written in that order, in ``shards`` runs of slots.
     """
-    name = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    weights = dict(weights or damped_weights(docs, name, exponent, max_sources))
-    weights.setdefault("", min(weights.values()))
-    if min(weights.values()) <= 0 or len(weights) > period:
-        raise ValueError(f"weights must be positive and at most {period} in number")
-    slots = slots_per_period(weights, period)
-    plan = [{"pool": s, "slots": slots[s], "turn": k, "slot": at} for s, ats in schedule(slots, period).items() for k, at in enumerate(ats)]
-    spark = docs.sparkSession
-    # One row per slot of a period.
-    turns = spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(plan)), "array<struct<pool:string,slots:int,turn:int,slot:int>>")))
+    pool = F.coalesce(F.col(source).cast("string"), F.lit(""))
+    if weights:
+        if min(weights.values()) <= 0:
+            raise ValueError("weights must be positive")
+        pool = F.when(pool.isin(list(weights)), pool).otherwise("")
+    sizes = {row["pool"]: row["n"] for row in docs.groupBy(pool.alias("pool")).agg(F.count("*").alias("n")).collect()}
+    weights = dict(weights or {name: n**exponent for name, n in sizes.items()})
+    if "" in sizes:
+        weights.setdefault("", min(weights.values()))
+    plan = schedule(weights, {name: -(-n // block_docs) for name, n in sizes.items()})
+    turns = [(name, at // ROW_SLOTS, slots[at : at + ROW_SLOTS].tolist()) for name, slots in plan.items() for at in range(0, len(slots), ROW_SLOTS)]
+    turns = docs.sparkSession.createDataFrame(turns, "pool string, lap long, slots array<long>", verifySchema=False)
 
     content = [F.col(f"`{c}`").cast("string") for c in docs.columns]
-    rows = docs.select(F.struct("*").alias("doc"), name.alias("pool"), F.xxhash64(*content).alias("order"))
-    rows = rows.withColumn("pool", F.when(F.col("pool").isin(list(weights)), F.col("pool")).otherwise(""))
+    rows = docs.select(F.struct("*").alias("doc"), pool.alias("pool"), F.xxhash64(*content).alias("order"))
     rows = rows.withColumn("range", F.shiftrightunsigned("order", 64 - RANGES_BITS))
     # Ranks: numbers within each range, plus the sizes of the ranges before it.
-    sizes = rows.groupBy("pool", "range").agg(F.count("*").alias("n"))
+    counts = rows.groupBy("pool", "range").agg(F.count("*").alias("n"))
     before = Window.partitionBy("pool").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("pool", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    starts = counts.select("pool", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     within = Window.partitionBy("pool", "range").orderBy("order")
     ranked = rows.withColumn("number", F.row_number().over(within) - 1).join(starts, ["pool", "range"])
     ranked = ranked.withColumn("rank", F.col("start") + F.col("number")).drop("start", "number", "order", "range")
-    per_period = turns.select("pool", "slots").distinct()
     block = F.floor(F.col("rank") / block_docs)
     placed = (
-        ranked.join(F.broadcast(per_period), "pool")
-        .withColumns({"turn": F.pmod(block, F.col("slots")).cast("int"), "lap": F.floor(block / F.col("slots"))})
-        .join(F.broadcast(turns.select("pool", "turn", "slot")), ["pool", "turn"])
-        .select("doc", (F.col("lap") * period + F.col("slot")).alias("mix_slot"), F.pmod(F.col("rank"), F.lit(block_docs)).cast("int").alias("mix_place"))
+        ranked.withColumns({"lap": F.floor(block / ROW_SLOTS), "turn": F.pmod(block, F.lit(ROW_SLOTS)).cast("int")})
+        .join(F.broadcast(turns), ["pool", "lap"])
+        .select("doc", F.get("slots", "turn").alias("mix_slot"), F.pmod(F.col("rank"), F.lit(block_docs)).cast("int").alias("mix_place"))
     )
-    shard = F.floor(F.col("mix_slot") / period)
+    shard = F.floor(F.col("mix_slot") / ROW_SLOTS)
     placed = placed.repartition(shards, shard) if shards else placed.repartition(shard)
     kept = [F.col(f"doc.`{c}`") for c in docs.columns if c.lower() not in ("mix_slot", "mix_place")]
     return placed.sortWithinPartitions("mix_slot", "mix_place").select(*kept, "mix_slot", "mix_place")

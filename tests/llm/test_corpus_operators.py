@@ -14,7 +14,7 @@ import pytest
 import corpus_pipeline
 from sunledger.llm.components import connected_components
 from sunledger.llm.decontamination import find_contamination
-from sunledger.llm.mixing import mix_sources, schedule, slots_per_period
+from sunledger.llm.mixing import mix_sources, schedule
 from sunledger.llm.near_duplicates import group_near_duplicates
 from sunledger.llm.url_filters import filter_urls
 
@@ -128,16 +128,30 @@ def test_aliases_share_a_block_unless_allowed(spark):
     }
 
 
-@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 1, "b": 1}, {"a": 5, "b": 3, "c": 0.7, "d": 0.01}, {str(k): k + 1 for k in range(40)}])
+THIRD_AND_19_OTHERS = {"a": 1 / 3} | {str(k): (k + 1) / 285 for k in range(19)}
+
+
+@pytest.mark.parametrize("weights", [{"a": 1}, {"a": 1, "b": 1}, {"a": 5, "b": 3, "c": 0.7, "d": 0.01}, {str(k): k + 1 for k in range(40)}, THIRD_AND_19_OTHERS])
 def test_schedule_stays_within_one_block_of_target(weights):
-    period = 500
-    slots = slots_per_period(weights, period)
-    assert sum(slots.values()) == period
-    plan = schedule(slots, period)
-    assert sorted(at for ats in plan.values() for at in ats) == list(range(period))
+    length, total = 6000, sum(weights.values())
+    plan = schedule(weights, {s: int(length * w / total) for s, w in weights.items()})
+    taken = sorted(at for ats in plan.values() for at in ats)
+    assert len(set(taken)) == len(taken) >= length - len(weights)
     for source, ats in plan.items():
-        for t in range(period + 1):
-            assert abs(sum(at < t for at in ats) - t * slots[source] / period) < 1
+        for i, at in enumerate(ats):
+            share = weights[source] / total
+            assert i - at * share < 1 + 1e-9 and i + 1 - (at + 1) * share < 1 + 1e-9 and at * share - i < 1 + 1e-9
+
+
+def test_every_source_is_mixed_by_its_own_size(spark):
+    sizes = {f"s{k}": 1 + k % 3 for k in range(600)} | {"large": 3000}
+    rows = [(s, k) for s, n in sizes.items() for k in range(n)]
+    mixed = mix_sources(spark.createDataFrame(rows, "source string, number long"), block_docs=1).collect()
+    total = sum(n**0.7 for n in sizes.values())
+    assert sorted((r.source, r.number) for r in mixed) == sorted(rows)
+    for source, n in sizes.items():
+        slots = sorted(r.mix_slot for r in mixed if r.source == source)
+        assert all(abs(i - slot * n**0.7 / total) < 1 + 1e-9 for i, slot in enumerate(slots))
 
 
 def test_mixing_keeps_every_row_and_the_target_weights(spark):
