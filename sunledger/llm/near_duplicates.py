@@ -4,8 +4,8 @@ Documents are sets of word shingles. A signature keeps, for each of 128 hash buc
 smallest hash as its count of leading zeros and the bits that follow: 16 bits where a plain
 signature needs 64. Documents whose signatures agree on a band of registers become
 candidates. Within a cluster of candidates, the Jaccard similarity estimated from the
-registers, less the matches that compression causes, rules most pairs out; the others are
-compared on their full sets. Documents with equal sets are searched as one.
+registers, less the matches that compression causes, rules out most pairs of large sets; the
+others are compared on their full sets. Documents with equal sets are searched as one.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ MANTISSA_BITS = 10
 BAND, BANDS = 5, 25
 #: Chance that a compressed register matches though the smallest hashes differ.
 FALSE_MATCH = 0.17 * 2.0**-MANTISSA_BITS
+#: Sets of fewer shingles leave registers empty or crowded, so no estimate rules them out.
+SMALL_SET = 200
 #: Shingles and documents that one task compares with one another.
 BLOCK_SHINGLES, BLOCK_DOCS = 1_000_000, 4_000
 #: Words whose hash a task remembers.
@@ -136,7 +138,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], threshold_pct: int) -> np.nd
     least = threshold_pct / 100 - 4 * np.sqrt(threshold_pct / 100 * (1 - threshold_pct / 100) / BUCKETS)
     for at in range(0, n, 1000):
         rows = slice(at, min(at + 1000, n))
-        likely = estimated_similarity(registers[rows], registers) >= least
+        likely = (estimated_similarity(registers[rows], registers) >= least) | (sizes[rows, None] < SMALL_SET) | (sizes < SMALL_SET)
         likely[np.arange(rows.stop - at), np.arange(at, rows.stop)] = False
         if not likely.any():
             continue

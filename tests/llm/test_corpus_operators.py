@@ -9,13 +9,14 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from sunledger.llm.components import connected_components
 from sunledger.llm.decontamination import find_contamination
 from sunledger.llm.mixing import mix_sources, schedule
-from sunledger.llm.near_duplicates import group_near_duplicates
+from sunledger.llm.near_duplicates import group_near_duplicates, linked
 from sunledger.llm.url_filters import filter_urls
 
 
@@ -65,6 +66,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == {k: (expected[k], len(sets[k])) for k in sets}
 
 
+def test_small_sets_are_linked_whatever_their_registers_say():
+    # Ten hashes, eight of them shared; few registers of these sets agree.
+    for k in (456, 464, 496, 754, 1422):
+        union = np.random.default_rng([10, k]).integers(0, 2**64, 10, dtype=np.uint64)
+        assert linked(np.array([1, 2]), [np.sort(union), np.sort(union[2:])], 80).tolist() == [1, 1]
+
+
 def words_of(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
