@@ -64,21 +64,40 @@ def fitting_rule(host: Column, path: Column, rules: tuple[Rule, ...] = DEFAULT_R
     return decision
 
 
-def _target(html: Column, url: Column, host: Column) -> Column:
-    """The address that a page names as canonical or sends its readers to; null if none."""
-    attribute = r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
-    link, refresh = F.regexp_extract(html, LINK_TAG, 0), F.regexp_extract(html, REFRESH_TAG, 0)
-    named = F.concat(*(F.regexp_extract(link, attribute, k) for k in (1, 2, 3)))
-    named = F.when(named != "", named).otherwise(F.regexp_extract(refresh, r"""(?is)\burl\s*=\s*['"]?([^"'>]+)""", 1))
-    named = F.trim(F.replace(named, F.lit("&amp;"), F.lit("&")))
-    scheme = F.regexp_extract(url, r"(?s)^(.*?)://", 1)
+def _without_dots(path: Column) -> Column:
+    """A path that starts with a slash, its ``.`` and ``..`` segments resolved."""
+    segments = F.split(path, "/")
+    kept = F.aggregate(
+        F.slice(segments, 2, F.size(segments)),
+        F.array().cast("array<string>"),
+        lambda kept, part: F.when(part == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))).when(part == ".", kept).otherwise(F.concat(kept, F.array(part))),
+    )
+    return F.regexp_replace(F.concat(F.lit("/"), F.array_join(kept, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise("")), "^//$", "/")
+
+
+def _resolved(named: Column, url: Column) -> Column:
+    """The full address that a page at ``url`` means by ``named``; null for itself and for other schemes."""
+    site = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    folder = F.regexp_replace(path_of(url), r"[^/]*$", "")
+    path, rest = F.regexp_extract(named, r"(?s)^[^?#]*", 0), F.regexp_extract(named, r"(?s)^[^?#]*(.*)$", 1)
     return (
-        F.when(named.contains("://"), named)
-        .when(named.startswith("//"), F.concat(scheme, F.lit(":"), named))
-        .when(named.startswith("/"), F.concat(scheme, F.lit("://"), host, named))
+        F.when((named == "") | named.startswith("#"), None)
+        .when(named.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), F.when(named.rlike(r"^[^:]*://"), named))
+        .when(named.startswith("//"), F.concat(F.regexp_extract(url, r"(?s)^(.*?)://", 1), F.lit(":"), named))
+        .when(named.startswith("?"), F.concat(site, path_of(url), named))
+        .when(named.startswith("/"), F.concat(site, _without_dots(path), rest))
+        .otherwise(F.concat(site, _without_dots(F.concat(F.when(folder == "", "/").otherwise(folder), path)), rest))
     )
 
 
+def _targets(html: Column, url: Column) -> Column:
+    """The addresses that a page names as canonical or sends its readers to."""
+    attribute = r"""(?is)\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+    links = F.transform(F.regexp_extract_all(html, F.lit(LINK_TAG), 0), lambda tag: F.concat(*(F.regexp_extract(tag, attribute, k) for k in (1, 2, 3))))
+    redirects = F.transform(F.regexp_extract_all(html, F.lit(REFRESH_TAG), 0), lambda tag: F.regexp_extract(tag, r"""(?is)\burl\s*=\s*['"]?([^"'>]+)""", 1))
+    return F.transform(F.concat(links, redirects), lambda named: _resolved(F.trim(F.replace(named, F.lit("&amp;"), F.lit("&"))), url))
+
+
 def _address(url: Column) -> Column:
     """Host, path and query: one address whatever its scheme and fragment."""
     query = F.regexp_extract(url, r"(?s)^[^#]*?(\?[^#]*)", 1)
@@ -100,7 +119,7 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, redir
     url = F.coalesce(F.col("url"), F.lit(""))
     judged = pages.select("page_id", "html", url.alias("url"), host_of(url).alias("host"), path_of(url).alias("path"))
     judged = judged.withColumn("decision", fitting_rule(F.col("host"), F.col("path"), rules))
-    links = judged.where((F.col("host") != "") & F.col("html").rlike(r"(?i)canonical|refresh")).select("url", _target(F.col("html"), F.col("url"), F.col("host")).alias("target"))
+    links = judged.where((F.col("host") != "") & F.col("html").rlike(r"(?i)canonical|refresh")).select("url", F.explode(_targets(F.col("html"), F.col("url"))).alias("target"))
     if redirects is not None:
         links = links.unionByName(redirects.select(F.col("source_url").alias("url"), F.col("target_url").alias("target")))
     links = stored(links.where(F.col("target").contains("://") & F.col("url").contains("://")), "page-links")

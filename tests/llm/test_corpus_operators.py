@@ -136,6 +136,22 @@ def test_aliases_share_a_block_unless_allowed(spark):
     }
 
 
+def test_every_link_of_a_page_counts_and_relative_ones_are_resolved(spark):
+    refresh = '<meta http-equiv="refresh" content="0; url={}">'
+    rows = [
+        ("http://a.org/x/1", '<link rel="canonical" href="http://a.org/x/main">' + refresh.format("http://bad.net/1"), "block"),
+        ("http://a.org/x/main", None, "block"),
+        ("http://b.org/x/1?q=1", refresh.format("next.html"), "block"),
+        ("http://b.org/x/next.html", refresh.format("?id=2"), "block"),
+        ("http://b.org/x/next.html?id=2", refresh.format("../y/./z?u=http://c.org/"), "block"),
+        ("http://b.org/y/z?u=http://c.org/", refresh.format("//bad.net/2"), "block"),
+        ("http://c.org", refresh.format("d/.."), "allow"),
+        ("http://c.org/", refresh.format("mailto:a@bad.net") + refresh.format("#top"), "allow"),
+    ]
+    pages = spark.createDataFrame([(k, url, html) for k, (url, html, _) in enumerate(rows)], "page_id long, url string, html string")
+    assert {r.page_id: r.verdict for r in filter_urls(pages).collect()} == {k: verdict for k, (_, _, verdict) in enumerate(rows)}
+
+
 THIRD_AND_19_OTHERS = {"a": 1 / 3} | {str(k): (k + 1) / 285 for k in range(19)}
 
 
