@@ -50,8 +50,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 SCOPE = frozenset("article aside body div dl footer form header main nav ol section table td th ul".split())
 
 
-#: Weight of the paths outside, on a page that has such an element with text.
-OUTSIDE = 1e-4
+#: How much more a path counts inside such an element.
+MAIN_WEIGHT = 1.25
 
 
 class Block(NamedTuple):
@@ -82,10 +82,8 @@ def blocks_of(html: str) -> Iterator[Block]:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            # Main text that its author marked is rated as a whole, headings and lists included.
-            depth = next((k for k, e in enumerate(open_elements) if e.main), len(open_elements))
-            path = tuple(e.label for e in open_elements[: depth + 1] if e.tag not in INLINE)
-            yield Block(path, text, depth < len(open_elements))
+            path = tuple(e.label for e in open_elements if e.tag not in INLINE)
+            yield Block(path, text, bool(open_elements) and open_elements[-1].main)
 
     while at < end:
         found = MARKUP.search(html, at)
@@ -160,13 +158,12 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
 def main_text(html: str | None, threshold: float = 0.1) -> str:
     """The main text of a page, one block a line; empty if it has none.
 
-    A path is kept if its rating reaches ``threshold`` times the best one. Where the page
-    marks its main text by an ``article`` or ``main`` element, other paths count little.
+    A path is kept if its rating reaches ``threshold`` times the best one. Paths inside an
+    ``article`` or ``main`` element are rated somewhat higher.
     """
     blocks = list(blocks_of(html or ""))
-    marked = any(b.main for b in blocks)
     scores = path_scores(blocks)
-    weighed = [scores[b.path] * (OUTSIDE if marked and not b.main else 1) for b in blocks]
+    weighed = [scores[b.path] * (MAIN_WEIGHT if b.main else 1) for b in blocks]
     least = threshold * max(weighed, default=0.0)
     return "\n".join(b.text for b, score in zip(blocks, weighed) if score >= least)
 

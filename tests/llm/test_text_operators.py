@@ -129,6 +129,13 @@ def test_main_text_leaves_out_all_else(element):
     assert main_text(PAGE.format(element)) == "A head&line\nFirst para­graph, with some text.\nSecond one, over two lines."
 
 
+def test_articles_of_teasers_do_not_replace_the_main_text():
+    paragraphs = [f"Paragraph {k} tells the story at some length, with commas, stops, and all that belongs to it." for k in range(5)]
+    teasers = "".join(f"<article><h3>Read story {k}</h3></article>" for k in range(3))
+    page = f"<body><div><div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div></div><section>{teasers}</section></body>"
+    assert main_text(page).split("\n")[:5] == paragraphs
+
+
 def test_pages_without_text(spark):
     rows = [(1, "u", None), (2, "u", ""), (3, None, "<p"), (4, "u", "<script>x"), (5, "u", "plain &lt;words&gt"), (6, "u", "<p>a<!-- b")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
