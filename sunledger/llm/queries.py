@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.decontamination import find_contamination
 from sunledger.llm.language_model import score_language
+from sunledger.llm.lexical_search import search_documents
 from sunledger.llm.line_quality import score_quality
 from sunledger.llm.main_text import extract_main_text
 from sunledger.llm.mixing import mix_sources
@@ -92,3 +93,8 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Token count of every document under the byte-level vocabulary in TOKENIZER_DIR."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return count_tokens(read_table(spark, tables, "documents"), vocabulary)
+
+
+def lexical_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match the words of each benchmark item best."""
+    return search_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
