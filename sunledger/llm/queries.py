@@ -15,6 +15,7 @@ from sunledger.llm.main_text import extract_main_text
 from sunledger.llm.mixing import mix_sources
 from sunledger.llm.near_duplicates import group_near_duplicates
 from sunledger.llm.quality_rules import apply_quality_rules
+from sunledger.llm.secret_scan import KINDS, find_secrets, label_samples, learn_log_ratios
 from sunledger.llm.tables import read_table
 from sunledger.llm.token_counts import count_tokens
 from sunledger.llm.toxicity import tag_toxicity
@@ -98,3 +99,17 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def lexical_matches(spark: SparkSession, tables: str) -> DataFrame:
     """The 20 documents that match the words of each benchmark item best."""
     return search_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def secret_columns(found: DataFrame) -> DataFrame:
+    """Counts, texts and a digest of the spans of each document."""
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document; the models of random strings learn from all documents."""
+    documents = read_table(spark, tables, "documents")
+    return secret_columns(find_secrets(documents, learn_log_ratios(label_samples(documents))))
