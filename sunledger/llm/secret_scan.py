@@ -25,7 +25,7 @@ KINDS = {
     "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{16,}",
     "hex": r"[0-9a-f]{24,}",
-    "random": r"[A-Za-z0-9+/_-]{%d,}={0,2}",
+    "random": r"""[A-Za-z0-9+/_-]{%d,}(?:={1,2}(?![\w="']))?""",
 }
 #: Characters that the models tell apart: ASCII. Others don't occur in the runs.
 CODES = 128
