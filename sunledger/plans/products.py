@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import sources
 from ..functions import exact
 from ..functions import timeparts as tp
-from ..operators import analytics, areas, arrivals, balance, calendars, catalogue, intervals, profiles, quality, reports, rollups, staging
+from ..operators import analytics, areas, arrivals, balance, calendars, catalogue, intervals, profiles, quality, reports, rollups, staging, storage
 from ..session import new_run_dir
 from .context import Inputs
 
@@ -469,3 +469,14 @@ def system_executive_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("sum_s") / F.col("n")).alias("avg_solar_mw"),
     )
     return reports.executive_summary(balance.with_yearly_prices(days, i.prices, "left"), keys=())
+
+
+# Storage -----------------------------------------------------------------------------
+
+
+def solar_storage_simulation(spark: SparkSession, tables_dir: str, hours: float = 1) -> DataFrame:
+    """Per solar meter and day: what a battery of ``hours`` times its capacity would charge, spill and deliver."""
+    i = Inputs(spark, tables_dir)
+    flows = storage.daily_flows(intervals.latest_readings(i.staged), i.meters, hours)
+    stored = sources.publish_table(flows, f"{new_run_dir(spark, 'solar_storage_simulation')}/daily_flows")
+    return storage.simulate_storage(stored, hours)

@@ -58,6 +58,13 @@ def complete_versions(spark: SparkSession, location: str) -> list[int]:
     return sorted(int(f.getPath().getParent().getName().removeprefix("version=")) for f in files.globStatus(path) or [])
 
 
+def folder_names(spark: SparkSession, location: str, depth: int) -> list[str]:
+    """Names of the ``column=value`` folders ``depth`` levels below ``location``, relative to it."""
+    files, path = _path(spark, "/".join([location] + ["*=*"] * depth))
+    found = [str(f.getPath().toString()).split("/")[-depth:] for f in files.globStatus(path) or [] if f.isDirectory()]
+    return sorted("/".join(parts) for parts in found)
+
+
 def overwrite_partitions(df: DataFrame, location: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``location`` that ``df`` holds rows for.
 
