@@ -287,12 +287,17 @@ class IncrementalDaily:
 
 
 def arrival_cutoffs(raw: DataFrame, parts: int = 3) -> list[str]:
-    """Arrival times splitting the readings into ``parts`` runs; the last is the newest arrival."""
+    """Arrival times splitting the readings into ``parts`` runs; the last is the newest arrival.
+
+    There are none without readings.
+    """
     qs = [k / parts for k in range(1, parts)]
     row = raw.agg(
         F.percentile_approx(F.unix_micros("ingested_at"), qs, 1000).alias("q"),
         F.max(F.unix_micros("ingested_at")).alias("last"),
     ).first()
+    if row["last"] is None:
+        return []
     points = [*row["q"], row["last"]]
     to_text = raw.sparkSession.createDataFrame([(int(p),) for p in points], "us long")
     texts = to_text.select(F.date_format(F.timestamp_micros("us"), "yyyy-MM-dd HH:mm:ss.SSSSSSXXX").alias("t")).collect()

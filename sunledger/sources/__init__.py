@@ -11,9 +11,11 @@ from .readers import (
     validate_lookup,
 )
 from .sinks import complete_versions, is_folder, overwrite_partitions, publish_table, publish_view
+from .versions import StoredTables
 
 __all__ = [
     "LookupValidationError",
+    "StoredTables",
     "complete_versions",
     "is_folder",
     "load_electricity_rates",
