@@ -13,10 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.operators import intervals, rollups, staging
+from sunledger.operators import areas, intervals, rollups, staging
 from sunledger.plans import products, refresh
-from sunledger.sources import scan_readings
+from sunledger.sources import scan_readings, versions
 from sunledger.streaming import jobs as streaming
+from sunledger.streaming import stored_state
 
 from .conftest import data_root
 
@@ -161,3 +162,36 @@ def test_streaming_reads_a_table_stored_as_a_folder(spark, odd_dir, tmp_path):
     got = streaming.meter_heartbeat_stream(spark, str(folder))
     expected = streaming.meter_heartbeat_stream(spark, odd_dir)
     assert sorted_rows(got) == sorted_rows(expected)
+
+
+@pytest.mark.parametrize("job_cls", [stored_state.AreaLoad, stored_state.YearToDate])
+def test_stored_state_survives_stops_and_repeats(spark, arrival_chunks, odd_dir, tmp_path, job_cls, monkeypatch):
+    """Stopped inside a commit and resumed, the result is that of one pass over all readings."""
+    staged = staging.stage_readings(scan_readings(spark, os.path.join(odd_dir, "power_readings.parquet")))
+    names, calls = versions.folder_names, []
+
+    def stop_once(*args):
+        calls.append(args)
+        if len(calls) == (5 if job_cls is stored_state.AreaLoad else 3):  # the second batch: its rows are written, its index isn't
+            raise RuntimeError("stopped")
+        return names(*args)
+
+    folder, location = tmp_path / "in", str(tmp_path / "state")
+    folder.mkdir()
+    stream = lambda: streaming.readings_stream(spark, str(folder), "part-*.parquet", max_files_per_trigger=1)
+    for k in (0, 1):
+        pq.write_table(arrival_chunks[k], folder / f"part-{k}.parquet")
+    with monkeypatch.context() as m:
+        m.setattr(versions, "folder_names", stop_once)
+        with pytest.raises(Exception, match="stopped"):
+            job_cls(spark, location, buckets=2).process(stream())
+    pq.write_table(arrival_chunks[2], folder / "part-2.parquet")
+    job = job_cls(spark, location, buckets=2)
+    job.process(stream())
+    last = job.tables().mark
+    job.apply(scan_readings(spark, os.path.join(odd_dir, "power_readings.parquet")), last)  # a batch that was committed before
+    if job_cls is stored_state.AreaLoad:
+        expected = areas.area_load_30min(staged)
+    else:
+        expected = rollups.rollup(staged, "day").select(job.result().columns)
+    assert last == 2 and sorted_rows(job.result()) == sorted_rows(expected)
