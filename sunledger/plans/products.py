@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from .. import sources
 from ..functions import exact
 from ..functions import timeparts as tp
-from ..operators import analytics, areas, arrivals, balance, calendars, catalogue, intervals, profiles, quality, reports, rollups, staging, storage
+from ..operators import analytics, areas, arrivals, balance, billing, calendars, catalogue, intervals, profiles, quality, reports, rollups, staging, storage
 from ..session import new_run_dir
 from .context import Inputs
 
@@ -480,3 +480,25 @@ def solar_storage_simulation(spark: SparkSession, tables_dir: str, hours: float
     flows = storage.daily_flows(intervals.latest_readings(i.staged), i.meters, hours)
     stored = sources.publish_table(flows, f"{new_run_dir(spark, 'solar_storage_simulation')}/daily_flows")
     return storage.simulate_storage(stored, hours)
+
+
+# Billing -----------------------------------------------------------------------------
+
+
+def monthly_supply_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly bills by the contract in force each day, stored; unbilled meter-days are stored beside them.
+
+    Both tables come from one stored pass over the meter-days, so each day is in exactly one of them.
+    """
+    i = Inputs(spark, tables_dir)
+    run = new_run_dir(spark, "monthly_supply_bills")
+    days = billing.price_days(intervals.latest_readings(i.staged), i.contracts, i.rates, i.factors)
+    priced = sources.publish_table(days, f"{run}/priced_days")
+    sources.publish_table(billing.unbilled_days(priced), f"{run}/unbilled_days", "unbilled_days")
+    return sources.publish_table(billing.monthly_bills(priced), f"{run}/monthly_supply_bills", "monthly_supply_bills")
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str, last_days: int = 7) -> DataFrame:
+    """Error of the day-ahead forecast on each meter's last days, beside that of repeating the day before."""
+    half_hourly = sources.publish_table(Inputs(spark, tables_dir).half_hourly, f"{new_run_dir(spark, 'forecast_backtest')}/half_hourly")
+    return analytics.forecast_backtest(half_hourly, last_days)
