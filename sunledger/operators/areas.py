@@ -8,7 +8,7 @@ counts come from that reduced state instead of a distinct aggregate over raw row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import exact
@@ -122,6 +122,14 @@ def area_monthly_report(staged: DataFrame, rates: DataFrame, factors: DataFrame,
     )
 
 
+def highest_first() -> Column:
+    """Order of half hours by system load, the earliest first on ties.
+
+    Totals that agree to six decimals tie, since means with equal sums differ in their last bits.
+    """
+    return F.struct(F.round("system_d", 6), -F.col("half_hour"))
+
+
 def system_half_hours(half_hourly: DataFrame) -> DataFrame:
     """Per half hour over all meters: summed mean demand, meters and demand sum."""
     return half_hourly.groupBy("day", "half_hour").agg(
@@ -134,7 +142,7 @@ def system_half_hours(half_hourly: DataFrame) -> DataFrame:
 def system_daily_peak(half_hourly: DataFrame) -> DataFrame:
     """Per day, the half hour with the highest summed mean demand (earliest on ties)."""
     hh = system_half_hours(half_hourly)
-    order = F.struct(F.col("system_d"), -F.col("half_hour"))
+    order = highest_first()
     g = hh.groupBy("day").agg(
         F.max_by("half_hour", order).alias("half_hour"),
         F.max("system_d").alias("peak"),
@@ -157,8 +165,7 @@ def meter_share_at_system_peak(half_hourly: DataFrame) -> DataFrame:
     are broadcast into the join with the per-meter half hours.
     """
     hh = system_half_hours(half_hourly)
-    order = F.struct(F.col("system_d"), -F.col("half_hour"))
-    peaks = hh.groupBy("day").agg(F.max_by("half_hour", order).alias("half_hour"), F.max("system_d").alias("peak"))
+    peaks = hh.groupBy("day").agg(F.max_by("half_hour", highest_first()).alias("half_hour"), F.max("system_d").alias("peak"))
     rows = half_hourly.join(F.broadcast(peaks), ["day", "half_hour"], "inner")
     mean = F.col("sum_d") / F.col("n")
     peak = F.col("peak").cast("double")

@@ -394,8 +394,9 @@ def source_freshness(spark: SparkSession, tables_dir: str, as_of=None) -> DataFr
     """
     i = Inputs(spark, tables_dir)
     if as_of is None:
-        as_of = i.raw.agg(F.max("ingested_at").alias("ts")).select(tp.utc_wall_clock(F.col("ts")).alias("ts")).first()["ts"]
-        as_of = as_of.isoformat(sep=" ")
+        newest = i.raw.agg(F.max("ingested_at").alias("ts")).select(tp.utc_wall_clock(F.col("ts")).alias("ts")).first()["ts"]
+        # Without readings there is no meter to judge, whatever the moment.
+        as_of = (newest or datetime.datetime(1970, 1, 1)).isoformat(sep=" ")
     if not isinstance(as_of, str):
         as_of = F.lit(as_of).cast("timestamp_ntz")
     return quality.source_freshness(i.raw, as_of)
@@ -432,8 +433,15 @@ def idle_meters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Meter-days grouped into typical load shapes by k-means over normalised 24-hour profiles."""
-    assignments, _ = analytics.load_profile_clusters(Inputs(spark, tables_dir).hourly)
+    """Meter-days grouped into typical load shapes by k-means over normalised 24-hour profiles.
+
+    The shapes are stored beside them as ``load_shapes``: per cluster and hour, demand relative to the day's mean.
+    """
+    run = new_run_dir(spark, "load_profile_clusters")
+    hourly = sources.publish_table(Inputs(spark, tables_dir).hourly, f"{run}/hourly")
+    assignments, centres = analytics.load_profile_clusters(hourly)
+    shapes = [(cluster, hour, relative) for cluster, centre in enumerate(centres) for hour, relative in enumerate(centre)]
+    sources.publish_table(spark.createDataFrame(shapes, "cluster int, hour int, relative_demand double"), f"{run}/load_shapes", "load_shapes")
     return assignments
 
 

@@ -194,6 +194,11 @@ def backfill_year_rebuild(spark: SparkSession, tables_dir: str, year: int = 2025
 METER_BUCKETS = 64
 
 
+def no_readings(spark: SparkSession) -> DataFrame:
+    """Staged rows of a source without readings."""
+    return staging.stage_readings(spark.createDataFrame([], sources.schemas.RAW_READINGS))
+
+
 def meter_bucket(buckets: int = METER_BUCKETS):
     """Stable hash bucket of a meter, a second partition level for incremental tables."""
     return F.pmod(F.xxhash64("meter_id"), F.lit(buckets)).cast("int")
@@ -283,6 +288,8 @@ class IncrementalDaily:
         self._record("commits", run_id, cutoff)
 
     def table(self) -> DataFrame:
+        if not sources.is_folder(self.spark, f"{self.location}/daily"):
+            return rollups.rollup(no_readings(self.spark), "day")
         return self.spark.read.parquet(f"{self.location}/daily").drop("year", "meter_bucket")
 
 
@@ -364,6 +371,8 @@ class LatestReadings:
         sources.overwrite_partitions(latest, self.location, ["month", "meter_bucket"])
 
     def table(self) -> DataFrame:
+        if not sources.is_folder(self.spark, self.location):
+            return intervals.latest_readings(no_readings(self.spark))
         return self.spark.read.parquet(self.location).drop("month", "meter_bucket")
 
 

@@ -31,7 +31,8 @@ def publish_table(df: DataFrame, location: str, name: str | None = None, partiti
         stored = df.sparkSession.table(location)
     else:
         writer.parquet(location)
-        stored = df.sparkSession.read.parquet(location)
+        # The schema is given: a partitioned table without rows has no file to infer it from.
+        stored = df.sparkSession.read.schema(df.schema).parquet(location)
     if partition_by:
         # Partition columns come back last; restore the written column order.
         stored = stored.select(*df.columns)
