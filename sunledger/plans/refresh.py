@@ -70,11 +70,11 @@ def within(out: str, name: str) -> str:
     return f"{out}/{name}" if "/" in out else f"{out}.{name}"
 
 
-def build_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **params) -> Build:
+def build_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None, by_year: bool = True, **params) -> Build:
     """Rebuild every product in dependency order in ``out_dir``.
 
     That is a folder or the name of a catalog database; by default a fresh run folder.
-    ``params`` go to ``Inputs``.
+    Large products are partitioned by year, unless ``by_year`` is false. ``params`` go to ``Inputs``.
     """
     out = out_dir or new_run_dir(spark, "full_refresh")
     i = Inputs(spark, tables_dir, **params)
@@ -82,7 +82,7 @@ def build_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
 
     def table(name: str, df: DataFrame, year_of: str | None = None) -> DataFrame:
         """Store a product; large ones are partitioned by the year of column ``year_of``."""
-        if year_of is None:
+        if year_of is None or not by_year:
             b.products[name] = sources.publish_table(df, within(out, name), name)
         else:
             stored = sources.publish_table(df.withColumn("year", F.year(year_of)), within(out, name), partition_by=("year",))
