@@ -4,11 +4,17 @@ Every block of text on a page belongs to a tag path, such as ``body/article/p``.
 text sits on few paths that hold much text and punctuation per block; menus, notices and
 adverts sit on paths of short fragments. The paths are rated over the whole page, so one
 short paragraph stays with its long neighbours.
+
+The element around the chosen paragraphs is the page's content, and all text in it is kept, such as
+lists, tables and short headings. Parts that are marked as menus, adverts, comments and the like are left
+out by their tag, or by a word in their class, id or role. Such a word doesn't count on headings, in names such
+as ``no-sidebar``, or on an element with most of the page's sentences.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
@@ -40,8 +46,13 @@ ASIDE = frozenset(
 )
 #: Words in a class, id or role that mark the same.
 ASIDE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies disqus footer form header menu nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related replies search share sharing sidebar sidebars social sponsor sponsored subscribe".split()
+    "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs complementary contentinfo cookie cookies footer form header menu nav navbar navigation newsletter notice notices pagination popup promo promoted promotion related search share sharing sidebar sidebars social sponsor sponsored subscribe".split()
 )
+#: The same for what readers wrote, however much it is.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
+#: Words that turn a name such as ``no-sidebar`` or ``has-comments`` into a property of the whole element.
+PROPERTY_WORDS = frozenset("can disabled enabled free has layout no non not supports with without".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements, and roles, that a page's author gives to its main text.
 MAIN = frozenset(("article", "main"))
 #: Start tags that end an open element of the same group.
@@ -58,6 +69,9 @@ class Block(NamedTuple):
     path: tuple[str, ...]
     text: str
     main: bool  # inside an element meant for main text
+    nodes: tuple[int, ...]  # the elements of the path, by their number on the page
+    marks: tuple[int, ...]  # those whose names mark them as no main text
+    linked: bool  # all text is in links
 
 
 class Element(NamedTuple):
@@ -65,31 +79,45 @@ class Element(NamedTuple):
     label: str
     aside: bool
     main: bool
+    number: int
+    marks: tuple[int, ...]
+
+
+NOWHERE = Element("", "", False, False, 0, ())
 
 
-def _words(attributes: str) -> list[str]:
+def _names(attributes: str) -> list[list[str]]:
+    """The words of each class, id and role."""
     values = (unescape(a or b or c).lower() for a, b, c in ATTRIBUTE.findall(attributes))
-    return [word for value in values for word in re.split(r"[^a-z0-9]+", value) if word]
+    return [words for value in values for name in value.split() if (words := [w for w in re.split(r"[^a-z0-9]+", name) if w])]
+
+
+def _marked(names: list[list[str]], by: frozenset[str]) -> bool:
+    return any(not by.isdisjoint(words) and PROPERTY_WORDS.isdisjoint(words) for words in names)
 
 
 def blocks_of(html: str) -> Iterator[Block]:
     """The blocks of visible text in page order, without those of asides."""
     open_elements: list[Element] = []
     pieces: list[str] = []
-    at, end = 0, len(html)
+    at, end, number, plain = 0, len(html), 0, False
 
     def block() -> Iterator[Block]:
-        text = " ".join(unescape("".join(pieces)).split())
+        nonlocal plain
+        text, linked = " ".join(unescape("".join(pieces)).split()), not plain
         pieces.clear()
+        plain = False
         if text:
-            path = tuple(e.label for e in open_elements if e.tag not in INLINE)
-            yield Block(path, text, bool(open_elements) and open_elements[-1].main)
+            path = [e for e in open_elements if e.tag not in INLINE]
+            last = open_elements[-1] if open_elements else NOWHERE
+            yield Block(tuple(e.label for e in path), text, last.main, tuple(e.number for e in path), last.marks, linked)
 
     while at < end:
         found = MARKUP.search(html, at)
         start = found.start() if found else end
         if start > at and not (open_elements and open_elements[-1].aside):
             pieces.append(html[at:start])
+            plain = plain or not (html[at:start].isspace() or any(e.tag == "a" for e in open_elements))
         if not found:
             break
         at = found.end()
@@ -105,7 +133,7 @@ def blocks_of(html: str) -> Iterator[Block]:
         if closing:
             for depth in range(len(open_elements) - 1, -1, -1):
                 if open_elements[depth].tag == tag:
-                    if len(open_elements) - depth > 1 or open_elements[depth].aside:
+                    if len(open_elements) - depth > 1 or open_elements[depth].aside or open_elements[depth].number in open_elements[depth].marks:
                         yield from block()
                     del open_elements[depth:]
                     break
@@ -122,19 +150,49 @@ def blocks_of(html: str) -> Iterator[Block]:
                     break
                 if open_elements[depth].tag in SCOPE:
                     break
-        words = _words(attributes) if "=" in attributes else []
-        above = open_elements[-1] if open_elements else Element("", "", False, False)
+        names = _names(attributes) if "=" in attributes else []
+        words = [word for name in names for word in name]
+        above = open_elements[-1] if open_elements else NOWHERE
         # The root elements' classes describe the page, not a part of it.
-        aside = above.aside or tag in ASIDE or (tag not in ("html", "body") and not ASIDE_WORDS.isdisjoint(words))
-        if aside and not above.aside:
+        may_be_marked = bool(names) and tag not in ("html", "body") and tag not in HEADINGS
+        aside = above.aside or tag in ASIDE or (may_be_marked and _marked(names, COMMENT_WORDS))
+        number += 1
+        marks = (*above.marks, number) if may_be_marked and _marked(names, ASIDE_WORDS) else above.marks
+        if (aside, marks) != (above.aside, above.marks):
             yield from block()
-        open_elements.append(Element(tag, ".".join([tag, *words]), aside, above.main or tag in MAIN or "main" in words or "articlebody" in words))
+        open_elements.append(Element(tag, ".".join([tag, *words]), aside, above.main or tag in MAIN or "main" in words or "articlebody" in words, number, marks))
         if tag in RAW:
             close = re.compile(rf"</{tag}[\s/>]", re.IGNORECASE).search(html, at)
             at = close.start() if close else end
     yield from block()
 
 
+def without_marked(blocks: list[Block]) -> list[Block]:
+    """The blocks outside marked elements.
+
+    A mark doesn't count on an element with three sentences or more that are most of the page's.
+    """
+    reads = [b for b in blocks if len(b.text) >= 40 and PUNCTUATION.search(b.text)]
+    held, sentences = Counter(), Counter()
+    for b in reads:
+        held.update(dict.fromkeys(b.marks, len(b.text)))
+        sentences.update(b.marks)
+    total = sum(len(b.text) for b in reads)
+    void = {mark for mark, size in held.items() if 2 * size > total and sentences[mark] >= 3}
+    return [b for b in blocks if void.issuperset(b.marks)]
+
+
+def content_nodes(blocks: list[Block], chosen: list[bool]) -> set[int]:
+    """Elements that directly hold chosen blocks, where these are most of the element's text."""
+    size, own = Counter(), Counter()
+    for b, is_chosen in zip(blocks, chosen, strict=True):
+        for node in b.nodes:
+            size[node] += len(b.text)
+            own[node] += len(b.text) if is_chosen else 0
+    around = {b.nodes[-2] for b, is_chosen in zip(blocks, chosen, strict=True) if is_chosen and len(b.nodes) > 1}
+    return {node for node in around if 2 * own[node] > size[node]}
+
+
 def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     """Rating of each tag path: smoothed text per block times smoothed punctuation.
 
@@ -142,7 +200,7 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
     or a short list between paragraphs is rated with them.
     """
     sums: dict[tuple[str, ...], list[float]] = {}
-    for path, text, _ in blocks:
+    for path, text, *_ in blocks:
         s = sums.setdefault(path, [0, 0, 0])
         s[0] += len(text)
         s[1] += len(PUNCTUATION.findall(text))
@@ -158,14 +216,22 @@ def path_scores(blocks: list[Block]) -> dict[tuple[str, ...], float]:
 def main_text(html: str | None, threshold: float = 0.1) -> str:
     """The main text of a page, one block a line; empty if it has none.
 
-    A path is kept if its rating reaches ``threshold`` times the best one. Paths inside an
-    ``article`` or ``main`` element are rated somewhat higher.
+    A path is chosen if its rating reaches ``threshold`` times the best one. Paths inside an
+    ``article`` or ``main`` element are rated somewhat higher. All text in an element around chosen
+    paths is kept; of text right in the page's body, that is all but blocks of links.
     """
-    blocks = list(blocks_of(html or ""))
+    blocks = without_marked(list(blocks_of(html or "")))
     scores = path_scores(blocks)
     weighed = [scores[b.path] * (MAIN_WEIGHT if b.main else 1) for b in blocks]
     least = threshold * max(weighed, default=0.0)
-    return "\n".join(b.text for b, score in zip(blocks, weighed) if score >= least)
+    chosen = [score >= least for score in weighed]
+    content = content_nodes(blocks, chosen)
+
+    def kept(b: Block) -> bool:
+        around = [label for label, node in zip(b.path, b.nodes, strict=True) if node in content]
+        return any(label.split(".")[0] not in ("html", "body") for label in around) or (bool(around) and not b.linked)
+
+    return "\n".join(b.text for b, is_chosen in zip(blocks, chosen, strict=True) if is_chosen or kept(b))
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.1) -> DataFrame:

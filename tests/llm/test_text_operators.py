@@ -136,6 +136,36 @@ def test_articles_of_teasers_do_not_replace_the_main_text():
     assert main_text(page).split("\n")[:5] == paragraphs
 
 
+STORY = [f"Paragraph {k} goes on for some time, with commas, and then it stops. Another sentence follows." for k in range(5)]
+
+
+@pytest.mark.parametrize("name", ["content no-sidebar", "post has-comments", "layout-sidebar-right", "ad-free", "entry share-enabled", "page-header"])
+def test_names_of_the_main_container_do_not_hide_it(name):
+    menu = '<ul id="main-menu"><li>Home</ul>'
+    page = f"<body class='menu'>{menu}<div class='{name}'>{''.join(f'<p>{p}' for p in STORY)}<div class='comments'>{'<p>I disagree, strongly, and at length.' * 40}</div></div><div class='ad'>Buy, now.</div></body>"
+    assert main_text(page).split("\n") == STORY
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_short_blocks_inside_the_content_stay(element):
+    items = "".join(f"<li>{k}" for k in range(10))
+    story = "".join(f"<p>{p}</p>" for p in STORY)
+    page = f"<body><nav>Menu</nav><{element}><h1 class='header'>Title</h1>{story}<h2>List</h2><ul>{items}</ul><table><tr><th>a<td>b<tr><td>1<td>2</table><h2>End</h2></{element}><footer>Us</footer></body>"
+    assert main_text(page).split("\n") == ["Title", *STORY, "List", *"0123456789", "a", "b", "1", "2", "End"]
+    repeated = page.replace("</body>", page[6:])  # the whole page twice
+    assert main_text(repeated).split("\n") == 2 * main_text(page).split("\n")
+
+
+def test_text_right_in_the_body_stays_without_menus():
+    page = f"<body><ul><li><a href='/'>Home</a><li><a href='/x'>More</a></ul><h1>Title</h1>{''.join(f'<p>{p}' for p in STORY)}<ul><li>one<li>two</ul></body>"
+    assert main_text(page).split("\n") == ["Title", *STORY, "one", "two"]
+
+
+def test_very_long_page_keeps_every_paragraph():
+    paragraphs = [f"{p} {k}" for k in range(4000) for p in STORY]
+    assert main_text(f"<div>{''.join(f'<p>{p}</p>' for p in paragraphs)}</div>").split("\n") == paragraphs
+
+
 def test_pages_without_text(spark):
     rows = [(1, "u", None), (2, "u", ""), (3, None, "<p"), (4, "u", "<script>x"), (5, "u", "plain &lt;words&gt"), (6, "u", "<p>a<!-- b")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
