@@ -22,7 +22,7 @@ from .sinks import complete_versions, folder_names
 
 
 class StoredTables:
-    """Tables below ``location``, all partitioned by the same columns.
+    """Tables below ``location``, all partitioned by the same columns; without any, tables are replaced as a whole.
 
     Partition columns take part in storage only: a table is read back without them.
     """
@@ -48,31 +48,47 @@ class StoredTables:
         """Partitions that ``rows`` belong to, as many as the calendar and the buckets allow."""
         return {"/".join(f"{c}={row[c]}" for c in self.partition_by) for row in rows.select(self.partition_by).distinct().collect()}
 
-    def commit(self, mark: str | int, tables: dict[str, DataFrame]) -> None:
-        """Replace the partitions for which ``tables`` hold rows, and remember ``mark``."""
-        index = self._index()
-        for name, df in tables.items():
-            run = f"run={uuid.uuid4().hex}"
-            folder = f"{self.location}/{name}/{run}"
+    def write(self, name: str, df: DataFrame) -> dict:
+        """Store ``df`` as a new version of table ``name``, which readers don't see before it is published."""
+        run = f"run={uuid.uuid4().hex}"
+        folder = f"{self.location}/{name}/{run}"
+        if self.partition_by:
             df.repartition(*self.partition_by).write.partitionBy(*self.partition_by).parquet(folder)
-            stored = index["tables"].setdefault(name, {"partitions": {}})
-            stored["schema"] = df.drop(*self.partition_by).schema.jsonValue()
-            stored["partitions"] |= dict.fromkeys(folder_names(self.spark, folder, len(self.partition_by)), run)
+            partitions = folder_names(self.spark, folder, len(self.partition_by))
+        else:
+            df.write.parquet(folder)
+            partitions = [""]
+        return {"schema": df.drop(*self.partition_by).schema.jsonValue(), "partitions": dict.fromkeys(partitions, run)}
+
+    def publish(self, mark: str | int, versions: dict[str, dict]) -> None:
+        """Let readers see written versions, each in place of the partitions it has, and remember ``mark``."""
+        index = self._index()
+        for name, version in versions.items():
+            earlier = index["tables"].get(name, {"partitions": {}})
+            index["tables"][name] = {"schema": version["schema"], "partitions": earlier["partitions"] | version["partitions"]}
         index["mark"] = mark
-        # A commit that stopped may have left a folder of the next number without its end.
+        # A change that stopped may have left a folder of the next number without its end.
         started = [int(name.removeprefix("version=")) for name in folder_names(self.spark, f"{self.location}/index", 1)]
         text = self.spark.createDataFrame([(json.dumps(index),)], "value string")
         text.coalesce(1).write.text(f"{self.location}/index/version={max(started, default=-1) + 1}")
 
+    def commit(self, mark: str | int, tables: dict[str, DataFrame]) -> None:
+        """Replace the partitions for which ``tables`` hold rows, and remember ``mark``."""
+        self.publish(mark, {name: self.write(name, df) for name, df in tables.items()})
+
+    def read(self, name: str, version: dict, only: Iterable[str] | None = None) -> DataFrame:
+        """The rows of a written version, or of some of its partitions."""
+        schema, partitions = StructType.fromJson(version["schema"]), version["partitions"]
+        wanted = partitions if only is None else [p for p in only if p in partitions]
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        base = f"{self.location}/{name}"
+        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{partitions[p]}/{p}".rstrip("/") for p in wanted])
+        return rows.select(schema.names)
+
     def table(self, name: str, only: Iterable[str] | None = None) -> DataFrame | None:
         """The present rows of a table, or of some of its partitions; None if it was never stored."""
         stored = self._index()["tables"].get(name)
         if stored is None:
             return None
-        schema = StructType.fromJson(stored["schema"])
-        wanted = stored["partitions"] if only is None else [p for p in only if p in stored["partitions"]]
-        if not wanted:
-            return self.spark.createDataFrame([], schema)
-        base = f"{self.location}/{name}"
-        rows = self.spark.read.schema(schema).option("basePath", base).parquet(*[f"{base}/{stored['partitions'][p]}/{p}" for p in wanted])
-        return rows.select(schema.names)
+        return self.read(name, stored, only)
