@@ -51,25 +51,25 @@ def _anchors(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
     ``window``, or all words of a shorter item.
     """
     words = items.select(F.col("item_id").cast("string").alias("item_id"), F.transform(_words(F.col("text")), _plain).alias("words")).where(F.size("words") > 0)
-    placed = stored(words.distinct().select("item_id", "words", F.posexplode("words").alias("at", "word")), "benchmark-words")
+    numbered = stored(words.distinct().withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    # Each word once, with nothing of the rest of its item.
+    placed = numbered.select("item_id", "item", F.size("words").alias("size"), F.posexplode("words").alias("at", "word"))
     vocabulary = placed.select(F.lower("word").alias("key")).distinct()
     held = docs.select(F.explode_outer(F.array_distinct(_words(F.lower("text")))).alias("key"))
     frequency = _by_parts(vocabulary, "key", lambda part: held.join(part, "key")).groupBy("key").agg(F.count("*").alias("documents"))
     rated = placed.withColumn("key", F.lower("word")).join(frequency, "key", "left")
+    in_order = Window.partitionBy("item").orderBy("at")
+    rated = rated.select(
+        "*",
+        F.reverse(F.collect_list("word").over(in_order.rowsBetween(1 - window, -1))).alias("before"),
+        F.collect_list("word").over(in_order.rowsBetween(1, window - 1)).alias("after"),
+    )
     # The rarest word of each window, of equally rare ones the first; windows start at every
     # word that has enough words after it, or at the first word of a short item.
-    one = Window.partitionBy("item_id", "words").orderBy("at").rowsBetween(0, window - 1)
-    rarest = rated.withColumn("rarest", F.min(F.struct(F.coalesce("documents", F.lit(0)).alias("documents"), "at", "key")).over(one))
-    starts = rarest.where((F.col("at") == 0) | (F.col("at") + window <= F.size("words")))
-    at, reach = F.col("rarest.at"), F.lit(window - 1)
-    return starts.select(
-        "item_id",
-        F.col("rarest.key").alias("key"),
-        F.element_at("words", at + 1).alias("word"),
-        F.reverse(F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, reach))).alias("before"),
-        F.slice("words", at + 2, reach).alias("after"),
-        F.least(F.size("words"), F.lit(window)).alias("least"),
-    ).distinct()
+    word = F.struct(F.coalesce("documents", F.lit(0)).alias("documents"), "at", "key", "word", "before", "after")
+    rarest = rated.withColumn("rarest", F.min(word).over(in_order.rowsBetween(0, window - 1)))
+    starts = rarest.where((F.col("at") == 0) | (F.col("at") + window <= F.col("size")))
+    return starts.select("item_id", "rarest.key", "rarest.word", "rarest.before", "rarest.after", F.least(F.col("size"), F.lit(window)).alias("least")).distinct()
 
 
 def _equal_words(ours: Column, theirs: Column) -> Column:

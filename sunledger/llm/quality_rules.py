@@ -18,6 +18,8 @@ from sunledger.llm.tables import stored
 BLANKS = r"[\x20\x09-\x0D]+"
 #: Characters that running text hardly uses.
 SYMBOLS = "#*$%&|<>"
+#: Hosts that can be large at most.
+LARGE_HOSTS = 1000
 
 
 def _let(value: Column, use) -> Column:
@@ -106,6 +108,18 @@ def host_record(faults: DataFrame, host: str, fault: str) -> DataFrame:
     )
 
 
+def _with_hosts(measured: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Documents with their host's record.
+
+    Hosts with more than one document in ``LARGE_HOSTS`` are fewer than that, so their records go to every
+    task, and no task has to take all documents of a large host.
+    """
+    is_large = F.col("host_docs") > measured.count() / LARGE_HOSTS
+    large = F.broadcast(hosts.where(is_large))
+    others = measured.join(large, "host", "left_anti").join(hosts.where(~is_large), "host")
+    return measured.join(large, "host").unionByName(others)
+
+
 def apply_quality_rules(
     docs: DataFrame,
     host: str = "source",
@@ -135,9 +149,9 @@ def apply_quality_rules(
         .withColumns({"base_failed": base_failed, "faulty": faulty}),
         "text-measures",
     )
-    hosts = host_record(measured, "host", "faulty")
+    judged = _with_hosts(measured, stored(host_record(measured, "host", "faulty"), "host-records"))
     accepted = ~F.col("faulty") | ((F.col("host_fault_rate") <= max_host_fault_rate) & (symbols <= gross_symbols_per_word * n_words))
-    return measured.join(hosts, "host").select(
+    return judged.select(
         "doc_id",
         "n_words",
         "word_chars",

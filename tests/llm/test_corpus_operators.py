@@ -109,6 +109,14 @@ def test_benchmark_windows_match_brute_force(spark):
         assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == (len(words), len(hit), sorted(found), bool(hit))
 
 
+def test_very_long_benchmark_items(spark):
+    words = [f"w{k}" for k in range(50_000)]
+    docs = [(1, " ".join(["x", *words[40_000:40_012], "y"])), (2, " ".join(words[100:109])), (3, " ".join(words[::-1][:500]))]
+    items = spark.createDataFrame([(7, " ".join(words)), (7, " ".join(words)), (8, None)], "item_id long, text string")
+    got = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), items)
+    assert sorted((r.doc_id, r.n_hit, r.item_ids) for r in got.collect()) == [(1, 12, ["7"]), (2, 0, []), (3, 0, [])]
+
+
 def test_aliases_share_a_block_unless_allowed(spark):
     canonical = '<link href="https://a.example.com/de/1" rel="canonical">'
     rows = [

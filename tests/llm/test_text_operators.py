@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.llm import attention, crf
+from sunledger.llm import attention, crf, quality_rules
 from sunledger.llm.language_model import score_language
 from sunledger.llm.line_quality import score_quality
 from sunledger.llm.main_text import extract_main_text, main_text
@@ -66,6 +66,17 @@ def test_host_record_decides_on_mild_faults_only(spark):
     assert not got[200] and got[201] and got[202]
 
 
+@pytest.mark.parametrize("large_hosts", [2, 1000])
+def test_records_of_large_and_small_hosts(spark, monkeypatch, large_hosts):
+    monkeypatch.setattr(quality_rules, "LARGE_HOSTS", large_hosts)
+    rng = random.Random(9)
+    good = " ".join(f"w{i}" for i in range(60))
+    rows = [(k, good if rng.random() < 0.6 else "short", "large" if k % 3 else rng.choice([None, "", "a", "b", "c"])) for k in range(300)]
+    docs, faults = Counter(r[2] or "" for r in rows), Counter(r[2] or "" for r in rows if r[1] == "short")
+    got = apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id, r.host_docs, r.host_faults) for r in got) == [(k, docs[host or ""], faults[host or ""]) for k, _, host in rows]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = make_docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
