@@ -20,9 +20,18 @@ from . import rollups
 _MEAN_SUM = exact.STABLE_SUM
 
 
+def area_meter_half_hours(staged: DataFrame) -> DataFrame:
+    """Half-hourly partial state of every meter in each area that its readings name."""
+    return rollups.partials(staged, "30min", keys=("area_code", "meter_id"))
+
+
 def area_load_30min(staged: DataFrame) -> DataFrame:
     """Per area and half hour: summed per-meter mean demand and solar, meters and energy."""
-    per_meter = rollups.partials(staged, "30min", keys=("area_code", "meter_id"))
+    return combined_load(area_meter_half_hours(staged))
+
+
+def combined_load(per_meter: DataFrame) -> DataFrame:
+    """``area_load_30min`` from the state that ``area_meter_half_hours`` gives."""
     g = per_meter.groupBy("area_code", "day", "half_hour").agg(
         F.sum((F.col("sum_d") / F.col("n")).cast(_MEAN_SUM)).alias("total_d"),
         F.sum((F.col("sum_s") / F.col("n")).cast(_MEAN_SUM)).alias("total_s"),

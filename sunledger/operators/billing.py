@@ -68,3 +68,44 @@ def monthly_bills(priced_days: DataFrame) -> DataFrame:
 def unbilled_days(priced_days: DataFrame) -> DataFrame:
     """Meter-days without a contract or a rate, with the reason."""
     return priced_days.where("reason is not null").select("meter_id", F.col("day").alias("recorded_date"), *TERMS, exact.energy(F.col("sum_d")).alias("demand_energy_mwh"), "reason")
+
+
+def readings_without_spikes(staged: DataFrame, factor: int = 5) -> DataFrame:
+    """The demand last delivered for each reading, without faulty spikes.
+
+    A spike exceeds ``factor`` times the median of all values delivered for the meter and day.
+    Repeated deliveries are counted before they are shuffled, so a meter-day stays small.
+    """
+    delivered = staged.groupBy("meter_id", "recorded_date", "recorded_time", "demand_mw").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("ingested_at").alias("ingested_at")
+    )
+    day = Window.partitionBy("meter_id", "recorded_date")
+    reading = Window.partitionBy("meter_id", "recorded_date", "recorded_time").orderBy(F.desc("ingested_at"), F.desc("demand_mw"))
+    judged = delivered.withColumns({"median": F.percentile("demand_mw", F.lit(0.5), F.col("copies")).over(day), "turn": F.row_number().over(reading)})
+    return judged.where((F.col("turn") == 1) & (F.col("demand_mw") <= F.col("median") * factor)).select("meter_id", "recorded_date", "recorded_time", "demand_mw")
+
+
+def billing_demand_monthly(staged: DataFrame, months: int = 12) -> DataFrame:
+    """Per meter and month with readings: its highest half-hourly mean demand, and the highest of the last ``months``.
+
+    Faulty spikes don't count, nor do missing readings. ``set_at`` is the half hour that set
+    the billing demand, the earliest on ties. A window holds the months of one meter.
+    """
+    day, start = F.to_date("recorded_date"), F.floor(tp.seconds_of_day(F.col("recorded_time")) / 1800)
+    readings = readings_without_spikes(staged).select("meter_id", day.alias("day"), start.cast("int").alias("half_hour"), "demand_mw")
+    half_hours = readings.groupBy("meter_id", "day", "half_hour").agg((F.sum("demand_mw") / F.count(F.lit(1))).alias("demand"))
+    # The highest demand wins, then the half hour with the fewest before it.
+    peak = F.max(F.struct("demand", (-F.unix_date("day").cast("bigint") * 48 - F.col("half_hour")).alias("earliest")))
+    peaks = half_hours.groupBy("meter_id", tp.month_start(F.col("day")).alias("month_start_date")).agg(peak.alias("peak"))
+    month = F.year("month_start_date") * 12 + F.month("month_start_date")
+    recent = Window.partitionBy("meter_id").orderBy("month").rangeBetween(1 - months, Window.currentRow)
+    billed = peaks.withColumn("month", month).withColumn("billed", F.max("peak").over(recent))
+    number = -F.col("billed.earliest")
+    half_hour = F.pmod(number, F.lit(48)).cast("int")
+    return billed.select(
+        "meter_id",
+        "month_start_date",
+        F.col("peak.demand").alias("month_peak_mw"),
+        F.col("billed.demand").alias("billing_demand_mw"),
+        tp.at_time_of_day(F.date_from_unix_date(F.floor(number / 48).cast("int")), F.floor(half_hour / 2).cast("int"), half_hour % 2 * 30).alias("set_at"),
+    )

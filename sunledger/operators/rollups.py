@@ -16,7 +16,9 @@ deliveries count again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -194,55 +196,31 @@ def rollup(staged: DataFrame, grain: str, keys: Sequence[str] = DEFAULT_KEYS, ru
     return finish(partials(staged, grain, keys), grain, keys, running)
 
 
-def grain_reconciliation(half_hourly: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, rel_tol: float = 1e-9) -> DataFrame:
-    """Per series and year: demand energy totalled from each of the five rollups.
+def grain_reconciliation(published: Mapping[str, DataFrame], keys: Sequence[str] = DEFAULT_KEYS, rel_tol: float = 1e-9) -> DataFrame:
+    """Per series and year: demand energy totalled from each of the five published rollups.
 
-    The rollups are derived from one half-hourly partial state (coarsened grain by
-    grain), and each grain's published energies are summed per year of its key
-    (a week counts toward the year of its Monday). ``grains_agree`` compares the four
-    calendar-aligned totals within ``rel_tol``.
+    ``published`` maps every grain to its rollup. Energies are summed per year of the
+    rollup's key (a week counts toward the year of its Monday). ``grains_agree`` compares
+    the four calendar-aligned totals within ``rel_tol``; a rollup that lost or repeated
+    readings makes it false.
     """
-    hourly = coarsen(half_hourly, "hour", keys)
-    daily = coarsen(hourly, "day", keys)
-    grains = {
-        "30min": half_hourly,
-        "hourly": hourly,
-        "daily": daily,
-        "monthly": coarsen(daily, "month", keys),
-        "weekly": coarsen(daily, "week", keys),
-    }
-    grain_of = {"30min": "30min", "hourly": "hour", "daily": "day", "monthly": "month", "weekly": "week"}
-    parts = []
-    for label, p in grains.items():
-        g = grain_of[label]
-        parts.append(
-            p.select(
-                *keys,
-                bucket_year(g).alias("year"),
-                F.lit(label).alias("grain"),
-                exact.energy(F.col("sum_d")).alias("e"),
-                F.col("n") if label == "daily" else F.lit(0).cast("bigint").alias("n"),
-            )
+    name = {"30min": "energy_30min", "hour": "energy_hourly", "day": "energy_daily", "month": "energy_monthly", "week": "energy_weekly"}
+    parts = [
+        published[grain].select(
+            *keys,
+            F.year(KEY_COLUMN[grain]).alias("year"),
+            F.lit(grain).alias("grain"),
+            "demand_energy_mwh",
+            (F.col("record_count") if grain == "day" else F.lit(0)).cast("bigint").alias("records"),
         )
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    totals = stacked.groupBy(*keys, "year").agg(
-        *[F.coalesce(exact.stable_sum(F.when(F.col("grain") == label, F.col("e"))), F.lit(0.0)).alias(f"energy_{label}") for label in grains],
-        F.sum("n").alias("records_daily"),
-    )
-    four = [F.col(f"energy_{x}") for x in ("30min", "hourly", "daily", "monthly")]
-    agree = F.lit(True)
-    for other in four[1:]:
-        agree = agree & (F.abs(four[0] - other) <= F.greatest(F.abs(four[0]), F.abs(other)) * rel_tol)
-    return totals.select(
-        *keys,
-        "year",
-        "energy_30min",
-        "energy_hourly",
-        "energy_daily",
-        "energy_monthly",
-        "energy_weekly",
-        F.col("records_daily").cast("bigint").alias("records_daily"),
-        agree.alias("grains_agree"),
+        for grain in name
+    ]
+    energy = F.col("demand_energy_mwh")
+    totals = reduce(DataFrame.unionByName, parts).groupBy(*keys, "year").agg(
+        *[F.coalesce(exact.stable_sum(F.when(F.col("grain") == grain, energy)), F.lit(0.0)).alias(label) for grain, label in name.items()],
+        F.sum("records").alias("records_daily"),
     )
+    first = F.col("energy_30min")
+    others = [F.col(name[grain]) for grain in ("hour", "day", "month")]
+    agree = [F.abs(first - other) <= F.greatest(F.abs(first), F.abs(other)) * rel_tol for other in others]
+    return totals.withColumn("grains_agree", reduce(and_, agree))

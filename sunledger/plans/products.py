@@ -10,6 +10,7 @@ jobs that publish a view register it by its product name.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from .. import sources
 from ..functions import exact
 from ..functions import timeparts as tp
-from ..operators import analytics, areas, arrivals, balance, billing, calendars, catalogue, intervals, profiles, quality, reports, rollups, staging, storage
+from ..operators import analytics, areas, arrivals, balance, billing, calendars, catalogue, intervals, planning, profiles, quality, redelivery, reports, rollups, staging, storage
 from ..session import new_run_dir
 from .context import Inputs
 
@@ -184,6 +185,19 @@ def area_load_30min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return areas.area_load_30min(Inputs(spark, tables_dir).staged)
 
 
+def area_load_completed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supply area and half hour: combined load, with silent meters estimated from their typical day."""
+    i = Inputs(spark, tables_dir)
+    half_hours = areas.area_meter_half_hours(i.staged)
+    stored = sources.publish_table(half_hours, f"{new_run_dir(spark, 'area_load_completed')}/half_hours")
+    return planning.area_load_completed(stored, i.meters)
+
+
+def solar_buildout_scenarios(spark: SparkSession, tables_dir: str, factors: Sequence[int] = (1, 2, 3, 5, 10)) -> DataFrame:
+    """Per supply area and year: demand that several times today's solar output would cover."""
+    return planning.solar_buildout_scenarios(Inputs(spark, tables_dir).staged, factors)
+
+
 def area_hourly_load_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per supply area and day: mean over peak combined demand, to size feeders."""
     return areas.area_hourly_load_factor(areas.area_load_30min(Inputs(spark, tables_dir).staged))
@@ -284,8 +298,20 @@ def monthly_demand_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def energy_grain_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per meter and year: demand energy at each rollup grain, and whether they agree."""
-    return rollups.grain_reconciliation(Inputs(spark, tables_dir).half_hourly)
+    """Per meter and year: demand energy at each rollup grain, and whether they agree.
+
+    Every rollup is built from the readings by its own job, so a fault in one of them shows.
+    """
+    daily = rollup_daily(spark, tables_dir)
+    return rollups.grain_reconciliation(
+        {
+            "30min": rollup_30min(spark, tables_dir),
+            "hour": rollup_hourly(spark, tables_dir),
+            "day": daily,
+            "week": rollup_weekly(spark, tables_dir),
+            "month": rollup_monthly(spark, tables_dir),
+        }
+    )
 
 
 def solar_capacity_factor_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,6 +406,17 @@ def missing_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.missing_slots(Inputs(spark, tables_dir).staged)
 
 
+def redelivery_requests(
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: datetime.date = datetime.date(2020, 7, 1),
+    last_day: datetime.date = datetime.date(2026, 6, 30),
+) -> DataFrame:
+    """Unbroken spans of time for which meters in service still owe readings."""
+    i = Inputs(spark, tables_dir)
+    return redelivery.redelivery_requests(i.staged, i.meters, first_day, last_day)
+
+
 def outage_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive missing slots within each meter's reported days."""
     return quality.outage_intervals(Inputs(spark, tables_dir).staged)
@@ -506,6 +543,11 @@ def monthly_supply_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sources.publish_table(billing.monthly_bills(priced), f"{run}/monthly_supply_bills", "monthly_supply_bills")
 
 
+def billing_demand_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and month: the highest half-hourly demand of the last twelve months, which sets the capacity charge."""
+    return billing.billing_demand_monthly(Inputs(spark, tables_dir).staged)
+
+
 def forecast_backtest(spark: SparkSession, tables_dir: str, last_days: int = 7) -> DataFrame:
     """Error of the day-ahead forecast on each meter's last days, beside that of repeating the day before."""
     half_hourly = sources.publish_table(Inputs(spark, tables_dir).half_hourly, f"{new_run_dir(spark, 'forecast_backtest')}/half_hourly")
