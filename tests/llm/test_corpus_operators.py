@@ -11,11 +11,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sunledger.llm import mixing
 from sunledger.llm.components import connected_components
 from sunledger.llm.decontamination import find_contamination
-from sunledger.llm.mixing import mix_sources, schedule
+from sunledger.llm.mixing import LAP_BLOCKS, mix_sources, schedule
 from sunledger.llm.near_duplicates import group_near_duplicates, linked
 from sunledger.llm.url_filters import filter_urls
 
@@ -166,7 +168,10 @@ THIRD_AND_19_OTHERS = {"a": 1 / 3} | {str(k): (k + 1) / 285 for k in range(19)}
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 1, "b": 1}, {"a": 5, "b": 3, "c": 0.7, "d": 0.01}, {str(k): k + 1 for k in range(40)}, THIRD_AND_19_OTHERS])
 def test_schedule_stays_within_one_block_of_target(weights):
     length, total = 6000, sum(weights.values())
-    plan = schedule(weights, {s: int(length * w / total) for s, w in weights.items()})
+    plan = {s: [] for s in weights}
+    for source, lap, slots in schedule(weights, {s: int(length * w / total) for s, w in weights.items()}):
+        assert len(plan[source]) == lap * LAP_BLOCKS
+        plan[source] += slots
     taken = sorted(at for ats in plan.values() for at in ats)
     assert len(set(taken)) == len(taken) >= length - len(weights)
     for source, ats in plan.items():
@@ -196,6 +201,19 @@ def test_mixing_keeps_every_row_and_the_target_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixed_partitions_follow_each_other_and_recomputed_rows_stay(spark, monkeypatch):
+    # Pieces and laps so small that the schedule takes many, and rows that differ only in where a null stands.
+    monkeypatch.setattr(mixing, "LAP_BLOCKS", 7)
+    monkeypatch.setattr(mixing, "PIECE_LAPS", 3)
+    rows = [(k // 2, "x" if k % 2 else None, None if k % 2 else "x", f"s{k // 2 % 3}") for k in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mix_sources(docs, block_docs=2, shards=6).withColumn("partition", F.spark_partition_id()).collect()
+    places = [(r.mix_slot, r.mix_place) for r in sorted(mixed, key=lambda r: r.partition)]
+    assert places == sorted(set(places)) and len({r.partition for r in mixed}) > 1
+    again = mix_sources(docs.repartition(5), block_docs=2, shards=2).collect()
+    assert sorted(map(repr, (r[:6] for r in again))) == sorted(map(repr, (r[:6] for r in mixed)))
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rng = random.Random(8)
 
