@@ -34,6 +34,11 @@ def store(spark: SparkSession, df: DataFrame, product: str, location: str | None
     return sources.publish_table(df, location or f"{new_run_dir(spark, product)}/{product}", product)
 
 
+def _stored_half_hours(spark: SparkSession, tables_dir: str, product: str) -> DataFrame:
+    """Half-hourly state per meter, stored for a product that reads it more than once."""
+    return sources.publish_table(Inputs(spark, tables_dir).half_hourly, f"{new_run_dir(spark, product)}/half_hourly")
+
+
 # Staging and the fact -------------------------------------------------------------
 
 
@@ -221,7 +226,7 @@ def system_daily_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def meter_share_at_system_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each meter's share of the system load in the day's peak half hour."""
-    return areas.meter_share_at_system_peak(Inputs(spark, tables_dir).half_hourly)
+    return areas.meter_share_at_system_peak(_stored_half_hours(spark, tables_dir, "meter_share_at_system_peak"))
 
 
 def approx_reporting_meters_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -484,7 +489,7 @@ def load_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_forecast_day_ahead(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Half-hourly demand forecast for the day after each meter's last reported day."""
-    return analytics.day_ahead_forecast(Inputs(spark, tables_dir).half_hourly)
+    return analytics.day_ahead_forecast(_stored_half_hours(spark, tables_dir, "demand_forecast_day_ahead"))
 
 
 def solar_output_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -550,5 +555,4 @@ def billing_demand_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, tables_dir: str, last_days: int = 7) -> DataFrame:
     """Error of the day-ahead forecast on each meter's last days, beside that of repeating the day before."""
-    half_hourly = sources.publish_table(Inputs(spark, tables_dir).half_hourly, f"{new_run_dir(spark, 'forecast_backtest')}/half_hourly")
-    return analytics.forecast_backtest(half_hourly, last_days)
+    return analytics.forecast_backtest(_stored_half_hours(spark, tables_dir, "forecast_backtest"), last_days)
