@@ -3,8 +3,7 @@
     python -m sunledger executive_summary /data/energy/tables /data/energy/out/executive_summary
     python -m sunledger full_refresh /data/energy/tables
 
-The product name is any job of ``sunledger.plans.products``, ``sunledger.plans.refresh``
-or ``sunledger.streaming.jobs``. Without an output folder the result is shown.
+The product name is any job of the modules below. Without an output folder the result is shown.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from .plans import products, refresh
+from .plans import guarded, products, reading_history, refresh
 from .session import build_session
 from .streaming import jobs as streaming
+from .streaming import stored_state
 
-MODULES = (products, refresh, streaming)
+MODULES = (products, refresh, reading_history, guarded, streaming, stored_state)
 
 
 def find_job(name: str):

@@ -63,11 +63,6 @@ def stage_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def with_day(staged: DataFrame) -> DataFrame:
-    """Adds ``day``, the reading day as a DATE."""
-    return staged.withColumn("day", F.to_date("recorded_date"))
-
-
 def available_dates(raw: DataFrame) -> DataFrame:
     """Distinct raw date texts, unfiltered and unparsed, sorted byte-wise with null last."""
     return raw.select("date").distinct().orderBy(F.asc_nulls_last("date"))

@@ -102,11 +102,6 @@ class Inputs:
     def balance_state(self) -> DataFrame:
         return balance.balance_state(self.daily_peaks)
 
-    @cached_property
-    def priced_days(self) -> DataFrame:
-        """Balance days left-joined to their year's prices, with KPI units (null without prices)."""
-        return balance.with_yearly_prices(self.balance_state, self.prices, "left")
-
     @cached_property
     def priced_daily(self) -> DataFrame:
         """Daily partial state (no peaks needed) left-joined to prices, with coverage units."""

@@ -16,6 +16,8 @@ from .conftest import data_root
 def test_find_job_accepts_only_jobs():
     assert find_job("rollup_daily") is products.rollup_daily
     assert find_job("full_refresh") is refresh.full_refresh
+    for name in ("reading_version_history", "guarded_refresh", "streaming_year_to_date"):
+        assert find_job(name).__name__ == name
     for name in ("store", "build_all", "_kpi_state", "nothing_like_this"):
         with pytest.raises(SystemExit):
             find_job(name)
