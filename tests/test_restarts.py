@@ -50,6 +50,15 @@ def test_new_upsert_job_keeps_newer_readings(spark, staged, tmp_path):
     assert sorted((r.meter_id, r.recorded_time, r.demand_mw) for r in got) == [(1, "00:00:00", 150), (1, "00:05:00", 200), (2, "00:00:00", 300)]
 
 
+def test_upsert_leaves_a_table_that_is_being_read(spark, staged, tmp_path):
+    job = LatestReadings(spark, f"{tmp_path}/latest")
+    job.merge(arrived(staged, 0, 5))
+    before = job.table()
+    job.merge(arrived(staged, 9, 9))
+    demands = lambda rows: sorted(r.demand_mw for r in rows.collect())
+    assert demands(before) == [100, 200, 300] and demands(job.table()) == [150, 200, 300]
+
+
 def cutoff(hours):
     return f"{T0 + dt.timedelta(hours=hours):%Y-%m-%d %H:%M:%S}"
 
