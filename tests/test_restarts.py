@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sunledger.operators import analytics, rollups, staging
+from sunledger.plans import products
 from sunledger.plans.refresh import IncrementalDaily, LatestReadings, rebuild_year
 from sunledger.sources import scan_readings
 
@@ -113,3 +114,10 @@ def test_gaps_and_spikes_keep_a_day_in_its_shape(spark, tmp_path):
     assigned, _ = analytics.load_profile_clusters(rollups.partials(staged, "hour"), k=2)
     found = {(r.meter_id, r.cluster) for r in assigned.collect()}
     assert assigned.count() == 12 and len(found) == 2
+
+
+def test_load_shapes_are_worked_out_once(spark, tmp_path):
+    """Clustering reads the shapes in many passes, so all of them read the stored copy."""
+    rows = [reading(meter, "2024/01/01", f"{h:02d}:00:00", 100 + 50 * (h == 3 * meter), 0) for meter in range(1, 7) for h in range(24)]
+    assigned = products.load_profile_clusters(spark, write_tables(str(tmp_path / "tables"), rows))
+    assert assigned.count() == 6 and all("/daily_shapes/" in f for f in assigned.inputFiles())
