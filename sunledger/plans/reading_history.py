@@ -27,7 +27,7 @@ class ArrivalJob:
         self.tables = sources.StoredTables(spark, location, self.partition_by)
 
     def placed(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the partition columns."""
+        """``rows`` with the partition columns; takes staged rows with their ``day`` as well as those to be stored."""
         raise NotImplementedError
 
     def reduced(self, staged: DataFrame) -> DataFrame:
@@ -44,10 +44,11 @@ class ArrivalJob:
         arrived = F.col("ingested_at") <= until
         if last is not None:
             arrived &= F.col("ingested_at") > F.lit(last).cast("timestamp")
-        new = self.reduced(staged.where(arrived))
-        touched = self.tables.touched(self.placed(new))
+        rows = staged.where(arrived)
+        # Found from the rows as they are, so that they are reduced only once.
+        touched = self.tables.touched(self.placed(rows.withColumn("day", F.to_date("recorded_date"))))
         if last is None or touched:
-            self.tables.commit(cutoff, {"rows": self.placed(self.merged(self.tables.table("rows", touched), new))})
+            self.tables.commit(cutoff, {"rows": self.placed(self.merged(self.tables.table("rows", touched), self.reduced(rows)))})
 
     def run_all(self, i: Inputs, cutoffs: list[str] | None) -> None:
         """One run for each of ``cutoffs``; by default three, which take in all readings."""

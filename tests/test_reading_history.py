@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sunledger.operators import history, intervals, staging
 from sunledger.plans.reading_history import ReadingHistory
-from sunledger.sources import scan_readings
+from sunledger.sources import StoredTables, scan_readings
 
 from .conftest import write_tables
 
@@ -59,6 +59,19 @@ def test_runs_give_the_whole_history(spark, many, tmp_path):
     assert sorted(map(str, job.table().collect())) == whole
 
 
+def test_a_run_reduces_its_rows_once(spark, many, tmp_path, monkeypatch):
+    """The partitions of the new rows are found without merging these first."""
+    touched, plans = StoredTables.touched, []
+
+    def noted(self, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return touched(self, rows)
+
+    monkeypatch.setattr(StoredTables, "touched", noted)
+    ReadingHistory(spark, f"{tmp_path}/history", buckets=2).run(many, at(8))
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
 def test_stopped_run_leaves_the_history_readable(spark, many, tmp_path, monkeypatch):
     job = ReadingHistory(spark, f"{tmp_path}/history", buckets=2)
     job.run(many, at(8))
