@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import exact
 from ..functions import timeparts as tp
 from ..sources.schemas import READING_FIELDS
+from .partitioning import deal_out, group_sizes, total_size
 
 CHECK_SCHEMA = "relation string, check string, columns string, failures bigint, passed boolean"
 
@@ -53,31 +54,19 @@ def check_unique_key(df: DataFrame, relation: str, key: Sequence[str]) -> DataFr
     )
 
 
-def check_relation(df: DataFrame, relation: str, key: Sequence[str], required: Sequence[str]) -> DataFrame:
-    """Not-null checks of ``required`` and the unique check of ``key``, from one scan.
+def check_relation(df: DataFrame, relation: str, key: Sequence[str], required: Sequence[str], dealt_by: Sequence[str] = ()) -> DataFrame:
+    """Not-null checks of ``required`` and the unique check of ``key``.
 
-    Rows are grouped by the key (map-side combined), each group carrying its null
-    counts; one more aggregate sums the nulls and counts keys seen more than once.
+    Nulls are counted where the rows are read, and only keys are shuffled. ``dealt_by`` names leading key
+    columns that few rows share: unless one of their groups is crowded, keys are dealt out by these as
+    they are, since merging keys that are mostly unique takes memory and saves nothing.
     """
-    required = list(required)
-    per_key = df.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(required)],
-    )
-    totals = per_key.agg(
-        F.count_if(F.col("_rows") > 1).alias("_repeated"),
-        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(required))],
-    )
-    pairs = [f"'not_null', '{c}', coalesce(_n{i}, 0)" for i, c in enumerate(required)]
-    pairs.append(f"'unique', '{','.join(key)}', _repeated")
-    rows = totals.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) as (check, columns, failures)")
-    return rows.select(
-        F.lit(relation).alias("relation"),
-        "check",
-        "columns",
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+    keys = df
+    if dealt_by:
+        rows, crowded = total_size(group_sizes(df, dealt_by))
+        if not crowded:
+            keys = deal_out(df.select(*key), dealt_by, rows)
+    return check_not_null(df, relation, required).unionByName(check_unique_key(keys, relation, key))
 
 
 def check_not_null_readings(raw: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from .sinks import complete_versions, folder_names
+from .sinks import COMPRESSION, complete_versions, folder_names
 
 
 class StoredTables:
@@ -53,10 +53,10 @@ class StoredTables:
         run = f"run={uuid.uuid4().hex}"
         folder = f"{self.location}/{name}/{run}"
         if self.partition_by:
-            df.repartition(*self.partition_by).write.partitionBy(*self.partition_by).parquet(folder)
+            df.repartition(*self.partition_by).write.partitionBy(*self.partition_by).parquet(folder, compression=COMPRESSION)
             partitions = folder_names(self.spark, folder, len(self.partition_by))
         else:
-            df.write.parquet(folder)
+            df.write.parquet(folder, compression=COMPRESSION)
             partitions = [""]
         return {"schema": df.drop(*self.partition_by).schema.jsonValue(), "partitions": dict.fromkeys(partitions, run)}
 

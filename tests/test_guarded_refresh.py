@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from sunledger.operators import intervals, partitioning, quality, staging
 from sunledger.plans import guarded
-from sunledger.sources import StoredTables
+from sunledger.sources import StoredTables, scan_readings
 
 from .conftest import write_tables, yearly
 
@@ -44,3 +46,33 @@ def test_failures_go_no_further(spark, tmp_path, monkeypatch):
     with pytest.raises(RuntimeError):
         refresh(tables(tmp_path / "stopped", 36, [(2024, 20.0)]))
     assert energy("rollup_daily", "demand_energy_mwh") == [6.0, 6.0] and energy("demand_supply_balance", "demand_energy_mwh") == [4.0, 4.0]
+
+
+@pytest.fixture
+def uneven(spark, tmp_path):
+    """Staged readings of ten days; the first of each day came 40 times, the last time with another value."""
+    rows = [(1, "AR01", f"2024/01/{day:02d}", "00:00:00", 10 + (n == 39), 1, 10, dt.datetime(2024, 2, 1, 0, n)) for day in range(1, 11) for n in range(40)]
+    rows += [(1, "AR01", f"2024/01/{day:02d}", f"{hour:02d}:00:00", 20, 1, 5, dt.datetime(2024, 2, 1)) for day in range(1, 11) for hour in range(1, 24)]
+    folder = write_tables(str(tmp_path / "uneven"), rows, rates=yearly([(2024, 20.0)], "industrial"), factors=yearly([(2024, 0.5)], "gridmain"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield folder, staging.stage_readings(scan_readings(spark, f"{folder}/power_readings.parquet"))
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_released_readings_keep_days_together(spark, tmp_path, uneven):
+    guarded.guarded_refresh(spark, uneven[0], str(tmp_path / "out"))
+    stored = guarded.release_tables(spark, str(tmp_path / "out")).table("stage_readings")
+    assert stored.count() == 240
+    assert stored.select("recorded_date", F.input_file_name()).distinct().count() == 10
+
+
+@pytest.mark.parametrize("crowded", [62, 63])
+def test_crowded_days_merge_and_count_alike(monkeypatch, uneven, crowded):
+    monkeypatch.setattr(partitioning, "CROWDED", crowded)
+    monkeypatch.setattr(partitioning, "TASK_ROWS", 50)
+    staged, key = uneven[1], list(intervals.READING_KEY)
+    latest = intervals.latest_by_day(staged)
+    assert sorted(latest.collect()) == sorted(intervals.latest_readings(staged).collect())
+    assert latest.where("recorded_time = '00:00:00' and demand_mw = 11").count() == 10
+    failures = {tuple(r)[1:4] for r in quality.check_relation(staged, "readings", key, ["area_code"], key[:2]).collect()}
+    assert failures == {("not_null", "area_code", 0), ("unique", ",".join(key), 10)}
