@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from ..functions import exact
 from ..functions import timeparts as tp
 from ..sources.schemas import READING_FIELDS
-from .partitioning import deal_out, group_sizes, total_size
 
 CHECK_SCHEMA = "relation string, check string, columns string, failures bigint, passed boolean"
 
@@ -42,9 +41,7 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*key).agg(F.count(F.lit(1)).alias("row_count")).where(F.col("row_count") > 1)
 
 
-def check_unique_key(df: DataFrame, relation: str, key: Sequence[str]) -> DataFrame:
-    """One row: how many key values occur more than once."""
-    failures = repeated_keys(df, key).agg(F.count(F.lit(1)).alias("failures"))
+def _unique_result(failures: DataFrame, relation: str, key: Sequence[str]) -> DataFrame:
     return failures.select(
         F.lit(relation).alias("relation"),
         F.lit("unique").alias("check"),
@@ -54,19 +51,34 @@ def check_unique_key(df: DataFrame, relation: str, key: Sequence[str]) -> DataFr
     )
 
 
-def check_relation(df: DataFrame, relation: str, key: Sequence[str], required: Sequence[str], dealt_by: Sequence[str] = ()) -> DataFrame:
+def check_unique_key(df: DataFrame, relation: str, key: Sequence[str]) -> DataFrame:
+    """One row: how many key values occur more than once."""
+    return _unique_result(repeated_keys(df, key).agg(F.count(F.lit(1)).alias("failures")), relation, key)
+
+
+def check_unique_times(df: DataFrame, relation: str, series: Sequence[str], time: str) -> DataFrame:
+    """``check_unique_key`` for the key of ``series`` columns and an ``HH:mm:ss`` text, cheaper for readings.
+
+    The twelve slots of an hour are counted side by side, so hours are grouped and shuffled, not
+    readings. Any other text, or none, is a group of its own.
+    """
+    ends = [f"{minute:02d}:00" for minute in range(0, 60, tp.SLOT_MINUTES)]
+    end = F.col("_end")
+    other = ~F.coalesce(end.isin(ends), F.lit(False))
+    rows = df.select(*series, F.substring(time, 1, 3).alias("_hour"), F.substr(F.col(time), F.lit(4)).alias("_end"))
+    kinds = [*[end == e for e in ends], other]
+    counts = rows.groupBy(*series, "_hour", F.when(other, end).alias("_other")).agg(*[F.count_if(kind).alias(f"_c{i}") for i, kind in enumerate(kinds)])
+    repeated = sum((F.col(f"_c{i}") > 1).cast("bigint") for i in range(len(kinds)))
+    return _unique_result(counts.agg(F.coalesce(F.sum(repeated), F.lit(0)).alias("failures")), relation, [*series, time])
+
+
+def check_relation(df: DataFrame, relation: str, key: Sequence[str], required: Sequence[str], series: Sequence[str] = ()) -> DataFrame:
     """Not-null checks of ``required`` and the unique check of ``key``.
 
-    Nulls are counted where the rows are read, and only keys are shuffled. ``dealt_by`` names leading key
-    columns that few rows share: unless one of their groups is crowded, keys are dealt out by these as
-    they are, since merging keys that are mostly unique takes memory and saves nothing.
+    Relations of single readings name the ``series`` columns that lead their key; the key then ends with the time.
     """
-    keys = df
-    if dealt_by:
-        rows, crowded = total_size(group_sizes(df, dealt_by))
-        if not crowded:
-            keys = deal_out(df.select(*key), dealt_by, rows)
-    return check_not_null(df, relation, required).unionByName(check_unique_key(keys, relation, key))
+    unique = check_unique_times(df, relation, series, key[-1]) if series else check_unique_key(df, relation, key)
+    return check_not_null(df, relation, required).unionByName(unique)
 
 
 def check_not_null_readings(raw: DataFrame) -> DataFrame:
