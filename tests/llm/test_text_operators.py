@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sunledger.llm import attention, crf, quality_rules
+from sunledger.llm import attention, crf, quality_rules, word_attention
 from sunledger.llm.language_model import score_language
 from sunledger.llm.line_quality import score_quality
 from sunledger.llm.main_text import extract_main_text, main_text
@@ -219,6 +219,21 @@ def test_attention_probabilities_sum_to_one_and_learn_a_cycle():
     assert np.isclose((10**following).sum(), 1, atol=1e-4)
 
 
+def test_word_attention_sums_to_one_and_finds_the_place_that_tells():
+    # Made-up sequences: each symbol is the one two places back, whatever stands between.
+    sequences = [np.array([a, b] * 12 + [0]) for a in range(1, 8) for b in range(1, 8)]
+    counts = np.zeros((word_attention.TABLES, 8, 8), dtype=np.int64)
+    word_attention.count_continuations(sequences, counts)
+    predictor = word_attention.WordPredictor(word_attention.unweighted(counts))
+    before = predictor.log10(sequences).sum()
+    for _ in range(60):
+        predictor.learn(sequences)
+    assert predictor.log10(sequences).sum() > before / 2
+    start = [3, 5, 3]
+    following = predictor.log10([np.array([*start, s]) for s in range(8)]) - predictor.log10([np.array(start)])
+    assert np.isclose((10**following).sum(), 1, atol=1e-4) and following.argmax() == 5
+
+
 def test_word_count_baseline_is_exact(spark, tokenizer_dir):
     texts = [None, "", "A b a", "b c d É é", "zz A", "a " * 50]
     docs = make_docs(spark, texts)
