@@ -118,6 +118,14 @@ def subword_counts(words: DataFrame, size: int) -> np.ndarray:
     return _summed(words.select("symbols").mapInPandas(counted, "row int, counts binary"), (1, size))[0]
 
 
+def _with_ends(rows: pd.Series, symbol: np.ndarray) -> list[np.ndarray]:
+    """Symbols of sequences that are stored as bytes, each with an end after it."""
+    stops = np.cumsum(np.fromiter(map(len, rows), dtype=np.int64, count=len(rows)) // 4)
+    flat = np.insert(symbol[np.frombuffer(b"".join(rows), dtype=np.int32)], stops, 0)
+    cuts = [0, *(stops + np.arange(1, len(stops) + 1)).tolist()]
+    return [flat[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
 def learn_attention(sequences: DataFrame, symbol: np.ndarray, n_symbols: int) -> WordAttention:
     """An attention model learned from all ``sequences``, ``n_symbols`` symbols in all.
 
@@ -131,9 +139,9 @@ def learn_attention(sequences: DataFrame, symbol: np.ndarray, n_symbols: int) ->
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[list[np.ndarray]]:
         held, size = [], 0
         for batch in batches:
-            for row in batch["symbols"]:
-                held.append(np.append(shared.value[np.frombuffer(row, dtype=np.int32)], np.int32(0)))
-                size += len(held[-1])
+            for sequence in _with_ends(batch["symbols"], shared.value):
+                held.append(sequence)
+                size += len(sequence)
                 if size >= STEP_SYMBOLS:
                     yield held
                     held, size = [], 0
@@ -187,13 +195,17 @@ def spelling_scores(words: DataFrame, beginnings: dict[str, int], size: int) ->
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         beginnings, symbol, share, model = shared.value
-        predictor = WordPredictor(model)
+        predictor, begun = WordPredictor(model), {}
         for batch in batches:
-            ids = [np.frombuffer(row, dtype=np.int32) for row in batch["symbols"]]
-            first = [n if word[:BEGINNING] in beginnings else 0 for word, n in zip(batch["word"], batch["first"])]
-            whole = predictor.log10([np.append(symbol[own], 0) for own in ids])
-            start = predictor.log10([symbol[own[:n]] for own, n in zip(ids, first)])
-            yield batch[["word", "count"]].assign(spelled=whole - start + [share[own[n:]].sum() for own, n in zip(ids, first)])
+            starts = [word[:BEGINNING] for word in batch["word"]]
+            for start, first, row in zip(starts, batch["first"], batch["symbols"]):
+                if start not in begun:
+                    ids = np.frombuffer(row, dtype=np.int32)[:first]
+                    begun[start] = predictor.log10([symbol[ids]])[0] + share[ids].sum() if start in beginnings else 0.0
+            sequences = _with_ends(batch["symbols"], symbol)
+            shares = np.append(0.0, np.cumsum(share[np.frombuffer(b"".join(batch["symbols"]), dtype=np.int32)]))
+            stops = np.cumsum([0, *(len(own) - 1 for own in sequences)])
+            yield batch[["word", "count"]].assign(spelled=predictor.log10(sequences) + np.diff(shares[stops]) - [begun[start] for start in starts])
 
     return words.mapInPandas(scored, "word string, count long, spelled double")
 
